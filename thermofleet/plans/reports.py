@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermofleet.operators import rollups
+from thermofleet.operators import alerts, fleet, rollups
 from thermofleet.sources import read_table
 
 AS_OF = "2026-04-01 00:00:00"
@@ -90,3 +90,99 @@ def approx_daily_percentiles(spark: SparkSession, location: str) -> DataFrame:
 def approx_distinct_devices_daily(spark: SparkSession, location: str) -> DataFrame:
     return rollups.distinct_devices_daily(read_table(spark, location, "sensor_readings"),
                                           HISTORY_START, AS_OF)
+
+
+# ---- devices -------------------------------------------------------------------------
+
+def _t(spark, location, *names):
+    return [read_table(spark, location, n) for n in names]
+
+
+def latest_reading(spark: SparkSession, location: str) -> DataFrame:
+    return fleet.latest_readings(read_table(spark, location, "sensor_readings"), AS_OF)
+
+
+def device_liveness(spark: SparkSession, location: str) -> DataFrame:
+    return fleet.device_liveness(read_table(spark, location, "devices"), AS_OF)
+
+
+def device_counts(spark: SparkSession, location: str) -> DataFrame:
+    return fleet.device_counts(read_table(spark, location, "devices"), AS_OF)
+
+
+def device_counts_per_user(spark: SparkSession, location: str) -> DataFrame:
+    return fleet.device_counts_per_user(*_t(spark, location, "devices", "users"), AS_OF)
+
+
+def device_owners(spark: SparkSession, location: str) -> DataFrame:
+    return fleet.device_owners(*_t(spark, location, "devices", "users"))
+
+
+def device_status(spark: SparkSession, location: str) -> DataFrame:
+    return fleet.device_status(*_t(spark, location, "devices", "users", "sensor_readings", "alert_history"),
+                               AS_OF)
+
+
+def kanban_board(spark: SparkSession, location: str) -> DataFrame:
+    return fleet.kanban_board(device_status(spark, location))
+
+
+def device_detail(spark: SparkSession, location: str) -> DataFrame:
+    return fleet.device_detail(*_t(spark, location, "devices", "users", "sensor_readings", "alerts"))
+
+
+def list_devices_page(spark: SparkSession, location: str) -> DataFrame:
+    return fleet.list_devices(*_t(spark, location, "devices", "users", "sensor_readings"), AS_OF,
+                              page=1, limit=20)
+
+
+def firmware_updates(spark: SparkSession, location: str) -> DataFrame:
+    return fleet.firmware_updates(*_t(spark, location, "devices", "ota_firmware"))
+
+
+# ---- alerts --------------------------------------------------------------------------
+
+def rule_breaches(spark: SparkSession, location: str) -> DataFrame:
+    return alerts.rule_breaches(*_t(spark, location, "sensor_readings", "alerts"))
+
+
+def fire_alerts(spark: SparkSession, location: str) -> DataFrame:
+    """Firings from live readings with the 600 s per-rule cooldown, seeded by stored history."""
+    readings, rules, history = _t(spark, location, "sensor_readings", "alerts", "alert_history")
+    return alerts.fire_alerts(alerts.live_breaches(alerts.rule_breaches(readings, rules)), history, 600)
+
+
+def fire_alerts_all_channels(spark: SparkSession, location: str) -> DataFrame:
+    """As fire_alerts, but batch-synced (late) readings may fire too."""
+    readings, rules, history = _t(spark, location, "sensor_readings", "alerts", "alert_history")
+    breaches = alerts.live_breaches(alerts.rule_breaches(readings, rules), include_late=True)
+    return alerts.fire_alerts(breaches, history, 600)
+
+
+def refresh_rule_counters(spark: SparkSession, location: str) -> DataFrame:
+    return alerts.refresh_rule_counters(read_table(spark, location, "alerts"), fire_alerts(spark, location))
+
+
+def alarm_state_changes(spark: SparkSession, location: str) -> DataFrame:
+    return alerts.alarm_state_changes(*_t(spark, location, "sensor_readings", "alerts"))
+
+
+def alert_summary(spark: SparkSession, location: str) -> DataFrame:
+    return alerts.alert_summary(*_t(spark, location, "devices", "alerts", "alert_history"))
+
+
+def recent_alerts(spark: SparkSession, location: str) -> DataFrame:
+    return alerts.recent_alerts(*_t(spark, location, "alert_history", "alerts", "devices"), k=10)
+
+
+def recent_alerts_per_user(spark: SparkSession, location: str) -> DataFrame:
+    return alerts.recent_alerts_per_user(*_t(spark, location, "alert_history", "alerts", "devices", "users"),
+                                         k=10)
+
+
+def active_rules(spark: SparkSession, location: str) -> DataFrame:
+    return alerts.active_rules(read_table(spark, location, "alerts"))
+
+
+def apply_alert_actions(spark: SparkSession, location: str) -> DataFrame:
+    return alerts.apply_alert_actions(*_t(spark, location, "alert_history", "alert_actions", "users"))
