@@ -6,9 +6,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from thermofleet.operators import alerts, fleet, rollups
+from thermofleet.operators import alerts, fleet, ingest, rollups
 from thermofleet.sources import read_table
 
 AS_OF = "2026-04-01 00:00:00"
@@ -186,3 +186,67 @@ def active_rules(spark: SparkSession, location: str) -> DataFrame:
 
 def apply_alert_actions(spark: SparkSession, location: str) -> DataFrame:
     return alerts.apply_alert_actions(*_t(spark, location, "alert_history", "alert_actions", "users"))
+
+
+# ---- ingest --------------------------------------------------------------------------
+
+def _parsed(spark, location):
+    """Attributed requests and their decoded single and batch rows."""
+    requests, devices = _t(spark, location, "requests", "devices")
+    attributed = ingest.attribute_requests(requests, devices)
+    return attributed, ingest.parse_single(attributed), ingest.parse_batch(attributed)
+
+
+def attribute_requests(spark: SparkSession, location: str) -> DataFrame:
+    attributed, _, _ = _parsed(spark, location)
+    return attributed.select("request_id", "received_at", "device_id", "user_id", "token_prefix", "reason")
+
+
+def parse_single_requests(spark: SparkSession, location: str) -> DataFrame:
+    return _parsed(spark, location)[1]
+
+
+def parse_batch_requests(spark: SparkSession, location: str) -> DataFrame:
+    return _parsed(spark, location)[2]
+
+
+def _outcomes(spark, location):
+    attributed, singles, batches = _parsed(spark, location)
+    incoming = ingest.accepted_readings(singles, batches)
+    outcomes = ingest.dedup_readings(incoming, read_table(spark, location, "sensor_readings"))
+    return attributed, singles, batches, outcomes
+
+
+def dedup_batch_readings(spark: SparkSession, location: str) -> DataFrame:
+    outcomes = _outcomes(spark, location)[3]
+    return outcomes.select("request_id", "pos", "channel", "device_id", "recorded_at", "outcome")
+
+
+def sync_receipts(spark: SparkSession, location: str) -> DataFrame:
+    attributed, _, batches, outcomes = _outcomes(spark, location)
+    return ingest.sync_receipts(attributed, batches, outcomes)
+
+
+def refresh_last_seen(spark: SparkSession, location: str) -> DataFrame:
+    attributed, singles, batches = _parsed(spark, location)
+    return ingest.refresh_last_seen(read_table(spark, location, "devices"), attributed, singles, batches)
+
+
+def request_rejects_by_reason(spark: SparkSession, location: str) -> DataFrame:
+    return ingest.rejects_by_reason(*_parsed(spark, location))
+
+
+def ingest_single_readings(spark: SparkSession, location: str) -> DataFrame:
+    """Readings the single-reading ingest stores: every accepted single request, never de-duplicated."""
+    singles = _parsed(spark, location)[1]
+    return (singles.filter("reason IS NULL")
+            .select("request_id", "device_id", *ingest.READING_COLUMNS, "received_at")
+            .withColumn("is_synced_late", F.lit(False)))
+
+
+def sync_batch_readings(spark: SparkSession, location: str) -> DataFrame:
+    """Readings the batch sync stores: accepted elements of whole-accepted batches seen first."""
+    outcomes = _outcomes(spark, location)[3]
+    return (outcomes.filter((F.col("channel") == "batch") & (F.col("outcome") == "inserted"))
+            .select("request_id", "pos", "device_id", *ingest.READING_COLUMNS, "received_at",
+                    "is_synced_late"))
