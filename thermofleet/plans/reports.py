@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from thermofleet.operators import alerts, fleet, ingest, rollups
+from thermofleet.operators import access, alerts, fleet, ingest, logs, rollups
 from thermofleet.sources import read_table
 
 AS_OF = "2026-04-01 00:00:00"
@@ -250,3 +250,53 @@ def sync_batch_readings(spark: SparkSession, location: str) -> DataFrame:
     return (outcomes.filter((F.col("channel") == "batch") & (F.col("outcome") == "inserted"))
             .select("request_id", "pos", "device_id", *ingest.READING_COLUMNS, "received_at",
                     "is_synced_late"))
+
+
+# ---- logs ----------------------------------------------------------------------------
+
+def parse_app_logs(spark: SparkSession, location: str) -> DataFrame:
+    return logs.parse_logs(read_table(spark, location, "log_lines"), LOCAL_TZ)
+
+
+def search_app_logs(spark: SparkSession, location: str) -> DataFrame:
+    """ERROR lines whose message mentions 'failed', newest file first, at most 100."""
+    return logs.search_logs(parse_app_logs(spark, location), level="ERROR", search="failed", limit=100)
+
+
+def write_app_logs(spark: SparkSession, location: str) -> DataFrame:
+    """Formatted INFO-and-above lines with their local-day period (the rows a daily log
+    writer stores; see :func:`thermofleet.plans.logs.write_daily_logs`)."""
+    return logs.format_logs(parse_app_logs(spark, location), "INFO", LOCAL_TZ)
+
+
+def expire_app_logs(spark: SparkSession, location: str) -> DataFrame:
+    return logs.expire_logs(read_table(spark, location, "log_lines"), keep_periods=30)
+
+
+def log_level_counts(spark: SparkSession, location: str) -> DataFrame:
+    return logs.level_counts(parse_app_logs(spark, location), LOCAL_TZ)
+
+
+# ---- access --------------------------------------------------------------------------
+
+def resolve_logins(spark: SparkSession, location: str) -> DataFrame:
+    resolved = access.resolve_logins(*_t(spark, location, "login_attempts", "users"))
+    return resolved.select("attempt_id", "attempted_at", "user_id", "outcome")
+
+
+def login_lockouts(spark: SparkSession, location: str) -> DataFrame:
+    return access.login_lockouts(access.resolve_logins(*_t(spark, location, "login_attempts", "users")))
+
+
+def rate_limit_requests(spark: SparkSession, location: str) -> DataFrame:
+    return access.rate_limit(read_table(spark, location, "requests"), limit=100, window_s=60)
+
+
+def login_failures_by_ip(spark: SparkSession, location: str) -> DataFrame:
+    return access.login_failures_by_ip(read_table(spark, location, "login_attempts"))
+
+
+def filter_allowed_ips(spark: SparkSession, location: str) -> DataFrame:
+    requests = read_table(spark, location, "requests")
+    return access.filter_allowed_ips(requests, ("10.0.0.0/8", "192.168.0.0/16")).select(
+        "request_id", "received_at", "ip")
