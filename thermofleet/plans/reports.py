@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from thermofleet.operators import access, alerts, fleet, ingest, logs, rollups
+from thermofleet.operators import (
+    access, alerts, availability, fleet, ingest, logs, quality, registry, retention, rollups,
+)
 from thermofleet.sources import read_table
 
 AS_OF = "2026-04-01 00:00:00"
@@ -300,3 +302,70 @@ def filter_allowed_ips(spark: SparkSession, location: str) -> DataFrame:
     requests = read_table(spark, location, "requests")
     return access.filter_allowed_ips(requests, ("10.0.0.0/8", "192.168.0.0/16")).select(
         "request_id", "received_at", "ip")
+
+
+# ---- quality, retention, export ------------------------------------------------------
+
+STORED = ("users", "devices", "sensor_readings", "alerts", "alert_history", "ota_firmware")
+
+
+def check_constraints(spark: SparkSession, location: str) -> DataFrame:
+    return quality.check_constraints({n: read_table(spark, location, n) for n in STORED})
+
+
+def flag_sensor_errors(spark: SparkSession, location: str) -> DataFrame:
+    return quality.flag_sensor_errors(read_table(spark, location, "sensor_readings"))
+
+
+def flag_late_readings(spark: SparkSession, location: str) -> DataFrame:
+    return quality.flag_late(read_table(spark, location, "sensor_readings"))
+
+
+def duplicate_readings_report(spark: SparkSession, location: str) -> DataFrame:
+    return quality.duplicate_readings(read_table(spark, location, "sensor_readings"))
+
+
+def apply_retention(spark: SparkSession, location: str) -> DataFrame:
+    """Counts of the daily cleanup at AS_OF with the 730-day retention (nothing written;
+    see :func:`thermofleet.plans.maintenance.run_retention` for the job that rewrites)."""
+    return retention.retention_summary(*_t(spark, location, "sensor_readings", "alert_history"), AS_OF, 730)
+
+
+def export_readings(spark: SparkSession, location: str) -> DataFrame:
+    """The week 2026-03-24 .. 2026-03-31 of every known device, as exported."""
+    return retention.export_rows(*_t(spark, location, "sensor_readings", "devices"),
+                                 "2026-03-24 00:00:00", "2026-03-31 00:00:00")
+
+
+# ---- availability --------------------------------------------------------------------
+
+def offline_periods(spark: SparkSession, location: str) -> DataFrame:
+    return availability.offline_periods(read_table(spark, location, "sensor_readings"), AS_OF, 300)
+
+
+def daily_uptime(spark: SparkSession, location: str) -> DataFrame:
+    return availability.daily_uptime(read_table(spark, location, "sensor_readings"), AS_OF,
+                                     "2026-01-01", "2026-03-31", 300)
+
+
+# ---- registry ------------------------------------------------------------------------
+
+def register_devices(spark: SparkSession, location: str) -> DataFrame:
+    return registry.register_devices(*_t(spark, location, "devices", "device_ops", "users"))
+
+
+def patch_devices(spark: SparkSession, location: str) -> DataFrame:
+    return registry.patch_devices(*_t(spark, location, "devices", "device_ops", "users"))
+
+
+def retire_devices(spark: SparkSession, location: str) -> DataFrame:
+    return registry.retirement_report(*_t(spark, location, "devices", "alerts", "alert_history", "device_ops",
+                                          "users"))
+
+
+def provision_devices(spark: SparkSession, location: str) -> DataFrame:
+    return registry.provision_rules(*_t(spark, location, "devices", "device_ops"))
+
+
+def audit_device_changes(spark: SparkSession, location: str) -> DataFrame:
+    return registry.audit_events(*_t(spark, location, "devices", "device_ops", "users"))
