@@ -34,7 +34,8 @@ def _blank(c):
 
 
 def _active_users(users: DataFrame) -> DataFrame:
-    return users.filter(F.col("is_active")).select(F.col("id").alias("actor_id"), F.col("role").alias("_role"))
+    return users.filter(F.col("is_active")).select(F.col("id").alias("actor_id"), F.col("role").alias("_role"),
+                                                   F.lit(True).alias("_known"))
 
 
 def registration_decisions(devices: DataFrame, ops: DataFrame, users: DataFrame) -> DataFrame:
@@ -48,9 +49,9 @@ def registration_decisions(devices: DataFrame, ops: DataFrame, users: DataFrame)
     owned = devices.select(F.col("user_id").alias("actor_id"), F.lower("device_name").alias("_lname")).distinct() \
         .withColumn("_taken", F.lit(True))
     regs = regs.withColumn("_lname", F.lower("device_name")).join(owned, ["actor_id", "_lname"], "left")
-    valid = F.col("_role").isNotNull() & ~_blank("device_name") & ~_blank("device_type")
+    valid = F.col("_known").isNotNull() & ~_blank("device_name") & ~_blank("device_type")
     first = Window.partitionBy("actor_id", "_lname", valid).orderBy("requested_at", "seq")
-    reason = (F.when(F.col("_role").isNull(), "unknown_user")
+    reason = (F.when(F.col("_known").isNull(), "unknown_user")
               .when(_blank("device_name") | _blank("device_type"), "missing_field")
               .when(F.col("_taken").isNotNull() | (F.row_number().over(first) > 1), "duplicate_name"))
     return regs.withColumn("reason", reason)
@@ -77,8 +78,9 @@ def _owner_checked(ops: DataFrame, op: str, devices: DataFrame, users: DataFrame
 
 
 def _authorised_reason():
-    return (F.when(F.col("_owner").isNull(), "unknown_device").when(F.col("_role").isNull(), "unknown_user")
-            .when((F.col("_owner") != F.col("actor_id")) & (F.col("_role") != "admin"), "forbidden"))
+    return (F.when(F.col("_owner").isNull(), "unknown_device").when(F.col("_known").isNull(), "unknown_user")
+            .when((F.col("_owner") != F.col("actor_id")) & ~F.coalesce(F.col("_role") == "admin", F.lit(False)),
+                  "forbidden"))
 
 
 PATCH_FIELDS = ("device_name", "description", "location", "is_active")
