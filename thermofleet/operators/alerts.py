@@ -243,3 +243,119 @@ def apply_alert_actions(history: DataFrame, actions: DataFrame, users: DataFrame
                     .alias("acknowledged_at"),
                     F.when(ack_applies, F.col("_ack.actor_id")).otherwise(F.col("acknowledged_by"))
                     .alias("acknowledged_by"))
+
+
+RULE_DECISION_SCHEMA = "change_id bigint, reason string"
+
+
+def _rule_change_kernel(max_rules: int):
+    def kernel(batch: pd.DataFrame, state: dict) -> pd.DataFrame:
+        starts = key_changes(batch, ["_device"], state)
+        kind = batch["_kind"].to_numpy()
+        op = batch["op"].to_numpy()
+        rule = batch["rule_id"].to_numpy()
+        static = batch["_static"].to_numpy()
+        change = batch["change_id"].to_numpy()
+        live = state.get("live") or set()
+        ids, reasons = [], []
+        for i in range(len(batch)):
+            if starts[i]:
+                live = set()
+            if kind[i] == 0:
+                live.add(rule[i])
+                continue
+            reason = static[i]
+            if reason is None:
+                if op[i] == "create":
+                    if len(live) >= max_rules:
+                        reason = "rule_limit"
+                    else:
+                        live.add(("new", change[i]))
+                elif rule[i] not in live:
+                    reason = "unknown_rule"
+                elif op[i] == "delete":
+                    live.discard(rule[i])
+            ids.append(change[i])
+            reasons.append(reason)
+        state["live"] = live
+        return pd.DataFrame({"change_id": pd.array(ids, dtype="Int64"), "reason": pd.array(reasons, dtype=object)})
+    return kernel
+
+
+def rule_change_decisions(rules: DataFrame, changes: DataFrame, devices: DataFrame, users: DataFrame,
+                          max_rules: int = 10) -> DataFrame:
+    """Every rule change with a reason (null when accepted), in (changed_at, change_id) order.
+
+    Checks that need no history (actor rights, device state, field values) are plain
+    column expressions. Whether a rule still exists, and whether a device is below
+    ``max_rules`` rules, depend on earlier accepted changes: a fold per device, seeded
+    with the device's stored rules.
+    """
+    ch = changes.withColumn("op", F.lower(F.trim("op")))
+    stored = rules.select(F.col("id").alias("rule_id"), F.col("device_id").alias("_rule_device"))
+    ch = ch.join(stored, "rule_id", "left")
+    device = F.when(ch["op"] == "create", F.col("device_id")).otherwise(F.col("_rule_device"))
+    ch = ch.withColumn("_device", device)
+    dev = devices.select(F.col("id").alias("_device"), F.col("user_id").alias("_owner"), "deleted_at")
+    act = users.filter(F.col("is_active")).select(F.col("id").alias("actor_id"), F.col("role").alias("_role"),
+                                                  F.lit(True).alias("_known"))
+    ch = ch.join(dev, "_device", "left").join(act, "actor_id", "left")
+    lowered = F.lower("alert_type")
+    static = (F.when(~ch["op"].isin("create", "update", "delete"), "unknown_op")
+              .when(F.col("_device").isNull() & (ch["op"] != "create"), "unknown_rule")
+              .when(F.col("_owner").isNull(), "unknown_device")
+              .when(F.col("_known").isNull(), "unknown_user")
+              .when((F.col("_owner") != F.col("actor_id")) & ~F.coalesce(F.col("_role") == "admin", F.lit(False)),
+                    "forbidden")
+              .when((ch["op"] == "create") & F.col("deleted_at").isNotNull(), "device_deleted")
+              .when((ch["op"] == "create") & ~F.coalesce(lowered.isin(*RULE_TYPES_LOWER), F.lit(False)),
+                    "invalid_type")
+              .when((ch["op"] == "create") & F.col("threshold_value").isNull(), "missing_threshold")
+              .when((ch["op"] == "update") & F.col("alert_type").isNotNull() & ~lowered.isin(*RULE_TYPES_LOWER),
+                    "invalid_type")
+              .when((ch["op"] != "delete") & F.col("status").isNotNull()
+                    & ~F.col("status").isin("active", "inactive"), "invalid_status"))
+    ch = ch.withColumn("_static", static)
+    rejected_early = ch.filter(F.col("_device").isNull()).select("change_id", F.col("_static").alias("reason"))
+    events = ch.filter(F.col("_device").isNotNull()).select(
+        "_device", "change_id", "op", "rule_id", "_static", "changed_at", F.lit(1).alias("_kind"))
+    seeds = (rules.select(F.col("device_id").alias("_device"), F.col("id").alias("rule_id"))
+             .join(events.select("_device").distinct(), "_device", "left_semi")
+             .select("_device", F.lit(None).cast("bigint").alias("change_id"), F.lit(None).cast("string").alias("op"),
+                     "rule_id", F.lit(None).cast("string").alias("_static"),
+                     F.lit(None).cast("timestamp").alias("changed_at"), F.lit(0).alias("_kind")))
+    folded = sorted_fold(events.unionByName(seeds), ["_device"], ["_kind", "changed_at", "change_id"],
+                         _rule_change_kernel(max_rules), RULE_DECISION_SCHEMA)
+    return folded.unionByName(rejected_early)
+
+
+RULE_TYPES_LOWER = ("temperature_high", "temperature_low", "humidity_high", "humidity_low")
+
+
+def apply_rule_changes(rules: DataFrame, history: DataFrame, changes: DataFrame, devices: DataFrame,
+                       users: DataFrame, max_rules: int = 10) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Rules after accepted changes, the history without deleted rules' alerts, and decisions.
+
+    New rules take id ``max(stored id) + change_id`` (unique without a numbering pass),
+    the lower-cased type, hysteresis 2.00 and status ``active`` unless given. Updates set
+    each given field to its last accepted value.
+    """
+    decisions = rule_change_decisions(rules, changes, devices, users, max_rules)
+    ok = changes.join(decisions.filter(F.col("reason").isNull()), "change_id", "left_semi") \
+        .withColumn("op", F.lower(F.trim("op")))
+    base = rules.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    created = ok.filter(F.col("op") == "create").select(
+        (base + F.col("change_id")).alias("id"), "device_id", F.lower("alert_type").alias("alert_type"),
+        "threshold_value", F.coalesce("hysteresis", F.lit(2).cast("decimal(5,2)")).alias("hysteresis"),
+        F.coalesce("status", F.lit("active")).alias("status"), F.col("change_id").alias("created_by_change"))
+    deleted = ok.filter(F.col("op") == "delete").select(F.col("rule_id").alias("id"))
+    order = F.struct("changed_at", "change_id")
+    fields = ("alert_type", "threshold_value", "hysteresis", "status")
+    updates = (ok.filter(F.col("op") == "update").withColumn("alert_type", F.lower("alert_type"))
+               .groupBy(F.col("rule_id").alias("id"))
+               .agg(*[F.max_by(c, F.when(F.col(c).isNotNull(), order)).alias(f"_{c}") for c in fields]))
+    kept = (rules.join(deleted, "id", "left_anti").join(updates, "id", "left")
+            .select("id", "device_id", *[F.coalesce(f"_{c}", c).alias(c) for c in fields],
+                    F.lit(None).cast("bigint").alias("created_by_change")))
+    history_after = history.join(deleted.withColumnRenamed("id", "alert_id"), "alert_id", "left_anti")
+    return kept.unionByName(created), history_after, decisions

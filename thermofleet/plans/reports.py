@@ -369,3 +369,9 @@ def provision_devices(spark: SparkSession, location: str) -> DataFrame:
 
 def audit_device_changes(spark: SparkSession, location: str) -> DataFrame:
     return registry.audit_events(*_t(spark, location, "devices", "device_ops", "users"))
+
+
+def apply_rule_changes(spark: SparkSession, location: str) -> DataFrame:
+    rules, history, changes, devices, users = _t(spark, location, "alerts", "alert_history", "rule_changes",
+                                                 "devices", "users")
+    return alerts.apply_rule_changes(rules, history, changes, devices, users, max_rules=10)[0]
