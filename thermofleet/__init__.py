@@ -12,3 +12,11 @@ All timestamps are UTC instants; sessions should run with ``spark.sql.session.ti
 (``thermofleet.session.configure`` does this). Wall-clock time never enters a computation:
 every time-relative operator takes an explicit ``as_of``.
 """
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python code that runs inside tasks (folds, state functions) is shipped with the task
+# by value, so executors need no installed copy of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
