@@ -39,11 +39,14 @@ def rule_breaches(readings: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def live_breaches(breaches: DataFrame, include_late: bool = False) -> DataFrame:
-    """Breaches that may fire: live readings only, or with ``include_late`` every reading
-    that has an arrival time."""
+    """Breaches that may fire: live readings only, or with ``include_late`` every reading.
+
+    A firing is stamped with the arrival time, so readings without one never fire.
+    """
+    arrived = F.col("received_at").isNotNull()
     if include_late:
-        return breaches.filter(F.col("received_at").isNotNull())
-    return breaches.filter(F.col("is_synced_late") == F.lit(False))
+        return breaches.filter(arrived)
+    return breaches.filter(arrived & (F.col("is_synced_late") == F.lit(False)))
 
 
 FIRED_SCHEMA = ("alert_id bigint, reading_id bigint, device_id bigint, triggered_at timestamp, "
