@@ -105,3 +105,21 @@ def test_lockouts_match_sequential_model(spark, data_root, scale):
     rows = resolved.filter("user_id IS NOT NULL").collect()
     want = models.lockouts([(r.user_id, r.attempted_at.timestamp(), r.attempt_id, r.password_ok) for r in rows])
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_rule_changes_match_sequential_model(spark, data_root, scale):
+    location = os.path.join(data_root, scale)
+    rules, history, changes, devices, users = (read_table(spark, location, n) for n in (
+        "alerts", "alert_history", "rule_changes", "devices", "users"))
+    after, _, decisions = alerts.apply_rule_changes(rules, history, changes, devices, users, 10)
+    got = sorted([(None if r.created_by_change is not None else r.id, r.device_id, r.alert_type,
+                   float(r.threshold_value) if r.threshold_value is not None else None,
+                   float(r.hysteresis) if r.hysteresis is not None else None, r.status, r.created_by_change)
+                  for r in after.collect()], key=repr)
+    final, reasons = models.rule_changes(
+        [r.asDict() for r in rules.collect()], [c.asDict() for c in changes.collect()],
+        {d.id: (d.user_id, d.deleted_at) for d in devices.collect()},
+        {u.id: (u.role, u.is_active) for u in users.collect()})
+    assert {r.change_id: r.reason for r in decisions.collect()} == reasons
+    assert got == final
