@@ -1,6 +1,6 @@
 """Device registry views: liveness, latest readings, status board, detail, paging, firmware.
 
-The newest reading per device is a grouped ``max`` over a struct ordered by
+The newest reading per device is a grouped ``max_by`` over a fixed-width key ordered by
 ``(recorded_at, id)``: a hash aggregate with a map-side partial, so a device holding
 a large share of all readings costs one partial row per task before the shuffle.
 """
@@ -16,17 +16,26 @@ ACTIVE_RULES_TYPE = ("array<struct<id:bigint,alert_type:string,threshold_value:d
                      "hysteresis:decimal(5,2),last_triggered:timestamp,trigger_count:int>>")
 
 
+def newest_key(time_col: str = "recorded_at", id_col: str = "id"):
+    """One sortable number for the order (time, id): microseconds * 10^19 + id as DECIMAL(38,0).
+
+    A fixed-width key lets ``max``/``max_by`` run as a hash aggregate with a map-side
+    partial (a struct key would force a sort-based aggregate over every reading).
+    """
+    return (F.unix_micros(time_col).cast("decimal(38,0)") * F.lit(str(10 ** 19)).cast("decimal(38,0)")
+            + F.col(id_col).cast("decimal(38,0)")).cast("decimal(38,0)")
+
+
 def latest_readings(readings: DataFrame, as_of, online_s: int = 600) -> DataFrame:
     """Newest reading per device (greatest recorded_at, then greatest id) and whether that
     reading is newer than ``as_of - online_s``. Devices without readings are absent."""
-    newest = (readings.groupBy("device_id")
-              .agg(F.max(F.struct("recorded_at", "id", "temperature", "humidity", "battery_level"))
-                   .alias("_r")))
+    keyed = readings.withColumn("_k", newest_key())
+    newest = keyed.groupBy("device_id").agg(
+        *[F.max_by(c, "_k").alias(c) for c in ("id", "temperature", "humidity", "battery_level", "recorded_at")])
     cutoff = as_instant(as_of) - F.make_dt_interval(secs=F.lit(online_s))
     return newest.select(
-        "device_id", F.col("_r.id").alias("reading_id"), F.col("_r.temperature").alias("temperature"),
-        F.col("_r.humidity").alias("humidity"), F.col("_r.battery_level").alias("battery_level"),
-        F.col("_r.recorded_at").alias("recorded_at"), (F.col("_r.recorded_at") > cutoff).alias("is_online"))
+        "device_id", F.col("id").alias("reading_id"), "temperature", "humidity", "battery_level", "recorded_at",
+        (F.col("recorded_at") > cutoff).alias("is_online"))
 
 
 def device_liveness(devices: DataFrame, as_of) -> DataFrame:
