@@ -86,7 +86,6 @@ def fire_alerts(breaches: DataFrame, history: DataFrame, cooldown_s: int = 600)
     b = breaches.select("alert_id", "reading_id", "device_id", F.col("received_at").alias("triggered_at"),
                         "value", F.col("threshold_value").alias("threshold"), F.lit(1).alias("_kind"))
     seeds = (history.select("alert_id", "triggered_at")
-             .join(b.select("alert_id").distinct(), "alert_id", "left_semi")
              .select("alert_id", F.lit(None).cast("bigint").alias("reading_id"),
                      F.lit(None).cast("bigint").alias("device_id"), "triggered_at",
                      F.lit(None).cast("decimal(5,2)").alias("value"),

@@ -32,10 +32,8 @@ def offline_periods(readings: DataFrame, as_of, timeout_s: int = 300) -> DataFra
     b = b.select("device_id", "_last", nxt.alias("_next"))
     limit = timeout_s * 1_000_000
     now = F.unix_micros(as_instant(as_of))
-    closed = b.filter(F.col("_next").isNotNull() & (F.col("_next") - F.col("_last") > limit))
-    open_ = b.filter(F.col("_next").isNull() & (now - F.col("_last") > limit))
-    out = closed.select("device_id", "_last", "_next").unionByName(
-        open_.select("device_id", "_last", F.lit(None).cast("bigint").alias("_next")))
+    gap = F.when(F.col("_next").isNotNull(), F.col("_next") - F.col("_last")).otherwise(now - F.col("_last"))
+    out = b.filter(gap > limit)
     return out.select("device_id", F.timestamp_micros(F.col("_last") + limit).alias("offline_from"),
                       F.timestamp_micros("_next").alias("offline_until"),
                       ((F.col("_next") - F.col("_last") - limit) / 1_000_000).cast("bigint").alias("duration_s"))
