@@ -52,22 +52,39 @@ def _violations(df: DataFrame, table: str, rule: str, column: str) -> DataFrame:
                      F.lit(column).alias("column_name"))
 
 
+def _row_rules(df: DataFrame, table: str) -> DataFrame | None:
+    """All row-level rules of one table (not null, length, allowed values) in one pass:
+    each row yields an array of its violations, which is exploded."""
+    checks = []
+    for c in NOT_NULL.get(table, []):
+        checks.append((F.col(c).isNull(), "not_null", c))
+    for c, n in MAX_LENGTH.get(table, {}).items():
+        checks.append((F.length(c) > n, "length", c))
+    for c, values in ALLOWED.get(table, {}).items():
+        checks.append((F.col(c).isNotNull() & ~F.col(c).isin(*values), "allowed", c))
+    if not checks:
+        return None
+    found = F.filter(F.array(*[F.when(F.coalesce(cond, F.lit(False)),
+                                      F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name")))
+                               for cond, rule, col in checks]), lambda v: v.isNotNull())
+    return (df.select(F.col("id").alias("row_id"), F.explode(found).alias("_v"))
+            .select(F.lit(table).alias("table_name"), "row_id", F.col("_v.rule").alias("rule"),
+                    F.col("_v.column_name").alias("column_name")))
+
+
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per (table, row, rule, column) that breaks a declared rule.
 
     Rules: ``not_null``, ``length`` (characters), ``allowed`` (nulls pass), ``unique``
     (every row sharing a non-null value is reported) and ``foreign_key`` (nulls pass).
-    Unique checks are a grouped count joined back; references are anti joins against
-    the referenced table's ids.
+    Row-level rules take one scan per table; each unique column is a grouped count
+    joined back; each reference is an anti join against the referenced ids.
     """
     parts = []
     for table, df in tables.items():
-        for c in NOT_NULL.get(table, []):
-            parts.append(_violations(df.filter(F.col(c).isNull()), table, "not_null", c))
-        for c, n in MAX_LENGTH.get(table, {}).items():
-            parts.append(_violations(df.filter(F.length(c) > n), table, "length", c))
-        for c, values in ALLOWED.get(table, {}).items():
-            parts.append(_violations(df.filter(F.col(c).isNotNull() & ~F.col(c).isin(*values)), table, "allowed", c))
+        rows = _row_rules(df, table)
+        if rows is not None:
+            parts.append(rows)
         for c in UNIQUE.get(table, []):
             repeated = (df.filter(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("_n"))
                         .filter(F.col("_n") > 1).select(c))
