@@ -207,3 +207,30 @@ def test_approximations_are_close(spark, data_root):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == got]
             assert any(abs(k - target) <= 0.01 * n for k in ranks)
+
+
+def test_scope_and_periods(spark):
+    users = spark.createDataFrame([(1, "adm", "a@x", None, "admin", True, 0, None, None, None, None),
+                                   (2, "vi", "v@x", None, "viewer", True, 0, None, None, None, None),
+                                   (3, "off", "o@x", None, "admin", False, 0, None, None, None, None)], USERS)
+    devs = device_rows(spark, [(10, 1, "a", True, None, None, None), (20, 2, "b", True, None, None, None)])
+    readings = spark.createDataFrame([(1, 10, Decimal("1"), Decimal("1"), None, None, ago(10), None, None),
+                                      (2, 20, Decimal("1"), Decimal("1"), None, None, ago(7200), None, None)],
+                                     SENSOR_READINGS)
+    seen = {u: sorted(r.device_id for r in fleet.scope_to_user(readings, devs, users, u).collect())
+            for u in (1, 2, 3, 99, None)}
+    assert seen == {1: [10, 20], 2: [20], 3: [], 99: [], None: [10, 20]}
+    ids = {p: sorted(r.id for r in rollups.time_range(readings, AS_OF, period=p).collect())
+           for p in ("1h", "24h", "bogus")}
+    assert ids == {"1h": [1], "24h": [1, 2], "bogus": [1, 2]}
+    assert [r.id for r in rollups.time_range(readings, AS_OF, start=ago(7200), end=ago(7200)).collect()] == [2]
+
+
+def test_append_rows_fills_defaults(spark, scratch):
+    from thermofleet.plans.jobs import append_rows
+    rules = spark.createDataFrame([(5, 1, "temperature_high", 30.0)], "id long, device_id long, alert_type string, "
+                                                                      "threshold_value double")
+    append_rows(rules, "alerts", scratch, now="2026-04-01 00:00:00")
+    row = spark.read.parquet(os.path.join(scratch, "alerts")).first()
+    assert (row.hysteresis, row.status, row.trigger_count) == (Decimal("2.00"), "active", 0)
+    assert row.created_at.replace(tzinfo=dt.timezone.utc) == AS_OF and row.last_triggered is None

@@ -173,3 +173,36 @@ def firmware_updates(devices: DataFrame, firmware: DataFrame) -> DataFrame:
     update = F.col("latest_version").isNotNull() & ~F.col("firmware_version").eqNullSafe(F.col("latest_version"))
     return out.select(F.col("id").alias("device_id"), "device_type", "firmware_version", "latest_version",
                       update.alias("update_available"))
+
+
+def visible_devices(devices: DataFrame, users: DataFrame, user_id) -> DataFrame:
+    """Device ids a user may see: all for an active admin, their own for an active
+    viewer, none for an inactive or unknown user."""
+    me = users.filter((F.col("id") == F.lit(user_id)) & F.col("is_active")).select(
+        F.col("role").alias("_role"), F.col("id").alias("_me"))
+    return (devices.join(me, (me["_role"] == "admin") | (devices["user_id"] == me["_me"]), "left_semi")
+            .select(F.col("id").alias("device_id")))
+
+
+def scope_to_user(df: DataFrame, devices: DataFrame, users: DataFrame, user_id=None,
+                  column: str = "device_id") -> DataFrame:
+    """Restrict any device-keyed DataFrame to what ``user_id`` may see; ``None`` is unscoped.
+
+    The user's row is at most one row, so the visibility test joins a one-row side (a
+    broadcast) and the result is a semi join on the device key.
+    """
+    if user_id is None:
+        return df
+    return df.join(visible_devices(devices, users, user_id).withColumnRenamed("device_id", column), column,
+                   "left_semi")
+
+
+def kanban_totals(board: DataFrame) -> DataFrame:
+    """Board totals: devices per column, online and offline devices and open alerts."""
+    return board.agg(
+        F.count_if(F.col("board_column") == "normal").alias("normal"),
+        F.count_if(F.col("board_column") == "alert").alias("alert"),
+        F.count_if(F.col("board_column") == "disconnected").alias("disconnected"),
+        F.count_if(F.col("connection_status") == "online").alias("online"),
+        F.count_if(F.col("connection_status") != "online").alias("offline"),
+        F.coalesce(F.sum("active_alerts"), F.lit(0)).alias("active_alerts"))

@@ -233,3 +233,23 @@ def distinct_devices_daily(readings: DataFrame, start, end, rsd: float = 0.01) -
     return (df.groupBy(F.to_date("recorded_at").alias("day"))
             .agg(F.approx_count_distinct("device_id", rsd).cast("double").alias("devices"),
                  F.count(F.lit(1)).alias("readings")))
+
+
+PERIODS = {"1h": 3600, "24h": 86_400, "7d": 7 * 86_400, "30d": 30 * 86_400}
+
+
+def time_range(df: DataFrame, as_of, start=None, end=None, period: str | None = None,
+               column: str = "recorded_at") -> DataFrame:
+    """The dashboard's two time filters.
+
+    With ``period`` (``1h``, ``24h``, ``7d``, ``30d``; anything else means ``24h``):
+    ``column >= as_of - period`` with no upper bound. Otherwise an explicit range with
+    both ends included, defaulting to the last 24 hours before ``as_of``.
+    """
+    now = as_instant(as_of)
+    if period is not None:
+        secs = PERIODS.get(period, PERIODS["24h"])
+        return df.filter(F.col(column) >= now - F.make_dt_interval(secs=F.lit(secs)))
+    lo = as_instant(start) if start is not None else now - F.make_dt_interval(hours=F.lit(24))
+    hi = as_instant(end) if end is not None else now
+    return df.filter(F.col(column).between(lo, hi))

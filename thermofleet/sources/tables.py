@@ -15,13 +15,22 @@ def table_path(location: str, name: str, fmt: str = "parquet") -> str:
 
 
 def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parquet",
-               path: str | None = None) -> DataFrame:
+               path: str | None = None, options: dict | None = None) -> DataFrame:
     """Scan one table with its declared schema (no inference).
 
     Filters and projections applied later reach the scan, so a query that needs two
     columns reads two columns and date predicates prune row groups or partitions.
+    With ``fmt="jdbc"``, ``location`` is the JDBC URL and ``options`` carries the
+    connection settings; the table is loaded and cast to the declared schema.
     """
-    return spark.read.schema(TABLES[name]).format(fmt).load(path or table_path(location, name, fmt))
+    schema = TABLES[name]
+    if fmt == "jdbc":
+        raw = spark.read.format("jdbc").options(url=location, dbtable=name, **(options or {})).load()
+        return raw.select(*[raw[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    reader = spark.read.schema(schema).format(fmt)
+    if options:
+        reader = reader.options(**options)
+    return reader.load(path or table_path(location, name, fmt))
 
 
 def schema_mismatches(spark: SparkSession, location: str, names=None, fmt: str = "parquet") -> list[str]:
