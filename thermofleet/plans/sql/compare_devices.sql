@@ -1,5 +1,5 @@
 -- Hourly means of devices 1 to 5 side by side over 2026-03-24 .. 2026-03-31 (both included).
-SELECT date_trunc('hour', recorded_at) AS time_bucket,
+SELECT date_trunc('hour', recorded_at AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS time_bucket,
        CASE WHEN count(CASE WHEN device_id = 1 THEN 1 END) > 0 THEN CAST(sum(CASE WHEN device_id = 1 THEN CAST(temperature * 100 AS BIGINT) END) AS DOUBLE) / (100 * count(CASE WHEN device_id = 1 THEN temperature END)) END AS t_1,
        CASE WHEN count(CASE WHEN device_id = 1 THEN 1 END) > 0 THEN CAST(sum(CASE WHEN device_id = 1 THEN CAST(humidity * 100 AS BIGINT) END) AS DOUBLE) / (100 * count(CASE WHEN device_id = 1 THEN humidity END)) END AS h_1,
        CASE WHEN count(CASE WHEN device_id = 2 THEN 1 END) > 0 THEN CAST(sum(CASE WHEN device_id = 2 THEN CAST(temperature * 100 AS BIGINT) END) AS DOUBLE) / (100 * count(CASE WHEN device_id = 2 THEN temperature END)) END AS t_2,
