@@ -234,3 +234,19 @@ def test_append_rows_fills_defaults(spark, scratch):
     row = spark.read.parquet(os.path.join(scratch, "alerts")).first()
     assert (row.hysteresis, row.status, row.trigger_count) == (Decimal("2.00"), "active", 0)
     assert row.created_at.replace(tzinfo=dt.timezone.utc) == AS_OF and row.last_triggered is None
+
+
+def test_device_detail_nests_stats_and_rules(spark, data_root):
+    location = os.path.join(data_root, "odd")
+    detail = {r.device_id: r for r in reports.device_detail(spark, location).collect()}
+    stats = {r.device_id: r for r in reports.lifetime_stats(spark, location).collect()}
+    ranked = {}
+    for r in reports.active_rules(spark, location).orderBy("device_id", "rank").collect():
+        ranked.setdefault(r.device_id, []).append(r.id)
+    owners = {r.device_id for r in reports.device_owners(spark, location).collect()}
+    assert set(detail) == owners
+    for d, row in detail.items():
+        s = stats[d]
+        assert tuple(row.statistics) == (s.total_readings, s.first_reading, s.last_reading, s.avg_temperature,
+                                         s.avg_humidity)
+        assert [a.id for a in row.active_alerts] == ranked.get(d, [])

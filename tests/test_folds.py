@@ -123,3 +123,24 @@ def test_rule_changes_match_sequential_model(spark, data_root, scale):
         {u.id: (u.role, u.is_active) for u in users.collect()})
     assert {r.change_id: r.reason for r in decisions.collect()} == reasons
     assert got == final
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_all_channel_firing_and_counters(spark, data_root, scale):
+    location = os.path.join(data_root, scale)
+    readings, rules, history = (read_table(spark, location, n) for n in ("sensor_readings", "alerts", "alert_history"))
+    breaches = alerts.live_breaches(alerts.rule_breaches(readings, rules), include_late=True)
+    fired = alerts.fire_alerts(breaches, history, 600)
+    got = {(r.alert_id, r.reading_id) for r in fired.collect()}
+    events = [(r.alert_id, r.received_at.timestamp(), 1, r.reading_id)
+              for r in breaches.select("alert_id", "received_at", "reading_id").collect()]
+    events += [(r.alert_id, r.triggered_at.timestamp(), 0, None) for r in history.collect()]
+    assert got == models.cooldown(events, 600)
+    counters = {r.alert_id: r for r in alerts.refresh_rule_counters(rules, fired).collect()}
+    per_rule = {}
+    for rule, _ in got:
+        per_rule[rule] = per_rule.get(rule, 0) + 1
+    for r in rules.collect():
+        assert counters[r.id].trigger_count == (r.trigger_count or 0) + per_rule.get(r.id, 0)
+        if r.id not in per_rule:
+            assert counters[r.id].last_triggered == r.last_triggered
