@@ -2,8 +2,9 @@
 
 Each job reads the stored tables under ``location``, computes the new state with the
 operators, and writes the changed tables plus a ``rejected`` table (key and reason)
-under ``out``. Inputs are never overwritten; the new tables are complete, so a rerun
-over the same inputs writes the same result. Random device tokens are materialised by
+under ``out``, which must be a new location: nothing is overwritten or deleted. The
+new tables are complete, so a run over the same inputs into a new location writes the
+same result. Random device tokens are materialised by
 the first write and read back, so every later step sees the same token.
 """
 
@@ -22,8 +23,8 @@ def _t(spark, location, *names):
     return [read_table(spark, location, n) for n in names]
 
 
-def _write(df, out, name, mode="overwrite"):
-    df.write.mode(mode).parquet(os.path.join(out, name))
+def _write(df, out, name):
+    df.write.parquet(os.path.join(out, name))
 
 
 def run_registrations(spark: SparkSession, location: str, out: str) -> int:

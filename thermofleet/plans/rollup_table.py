@@ -1,19 +1,23 @@
 """A stored hourly rollup table kept current by merging runs of new readings.
 
 The table holds mergeable partial aggregates (count, exact hundredths sums, extremes)
-per device and UTC hour, partitioned by the hour's date. A run of new readings is
-aggregated on its own, combined with the stored rows of the dates it touches only, and
-those date partitions are rewritten (dynamic partition overwrite); other partitions
-are not read or written. Readings arrive in id order, so a high-water mark of merged
-ids (a small ledger beside the table) makes re-running a run a no-op.
+per device and UTC hour, partitioned by the hour's date. Each run of new readings is
+aggregated on its own and appended: only the date partitions it touches receive a new
+file, and no stored file is rewritten or deleted. Reading the table merges the partials
+of each (device, hour) exactly (sums add, extremes combine), so the result is the rollup
+over every reading merged so far. Readings arrive in id order, so a high-water mark of
+merged ids, stored with the partials, makes re-running a run a no-op.
+:func:`compact_hourly_rollup` writes a merged copy to a new location when the number of
+partials per hour grows.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from thermofleet.functions import cents_sum, mean_of
-from thermofleet.session import shared_dir
 
 KEY = ["device_id", "bucket_start"]
 
@@ -38,39 +42,52 @@ def _combine(parts: DataFrame) -> DataFrame:
 
 
 def _high_water(spark: SparkSession, table_path: str):
+    """The largest reading id merged so far, from the committed partials themselves."""
     try:
-        return spark.read.parquet(f"{table_path}/_ledger").agg(F.max("max_id")).first()[0]
-    except Exception:  # no ledger before the first merge
+        return spark.read.parquet(os.path.join(table_path, "partials")).agg(F.max("max_id")).first()[0]
+    except Exception:  # an empty table
         return None
 
 
 def merge_hourly_rollup(spark: SparkSession, readings: DataFrame, table_path: str) -> int:
     """Merge a run of readings into the rollup table at ``table_path``; returns rows merged.
 
-    Readings at or below the ledger's high-water id were merged before and are skipped.
+    Readings at or below the high-water id (kept in every partial row) were merged
+    before and are skipped; a run interrupted before its partials were committed is
+    merged in full when re-run. The ledger records each merge for auditing.
     """
     hw = _high_water(spark, table_path)
+    parts_path = os.path.join(table_path, "partials")
     new = readings if hw is None else readings.filter(F.col("id") > hw)
     summary = new.agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("max_id")).first()
     if not summary["n"]:
         return 0
-    partial = _partials(new)
-    dates = [r[0] for r in partial.select("bucket_date").distinct().collect()]
-    if hw is not None:
-        stored = spark.read.parquet(table_path).filter(F.col("bucket_date").isin(dates))
-        partial = partial.unionByName(stored.select(*partial.columns))
-    shared_dir(spark)
-    merged = _combine(partial).checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket_date")
-     .parquet(table_path))
+    partial = _partials(new).withColumn("max_id", F.lit(int(summary["max_id"])))
+    partial.write.mode("append").partitionBy("bucket_date").parquet(parts_path)
     spark.createDataFrame([(int(summary["max_id"]), int(summary["n"]))], "max_id bigint, rows bigint") \
-        .write.mode("append").parquet(f"{table_path}/_ledger")
+        .write.mode("append").parquet(os.path.join(table_path, "_ledger"))
     return int(summary["n"])
 
 
-def read_hourly_rollup(spark: SparkSession, table_path: str) -> DataFrame:
-    """The rollup table with exact means, one row per device and hour."""
-    t = spark.read.parquet(table_path)
+def _merged(spark: SparkSession, table_path: str) -> DataFrame:
+    return _combine(spark.read.parquet(os.path.join(table_path, "partials")).drop("max_id"))
+
+
+def read_hourly_rollup(spark: SparkSession, table_path: str, dates=None) -> DataFrame:
+    """The rollup with exact means, one row per device and hour; ``dates`` prunes partitions."""
+    t = spark.read.parquet(os.path.join(table_path, "partials")).drop("max_id")
+    if dates is not None:
+        t = t.filter(F.col("bucket_date").isin(list(dates)))
+    t = _combine(t)
     return t.select("device_id", "bucket_start", "reading_count",
                     mean_of("t_cents", "t_n").alias("avg_temperature"), "min_temperature", "max_temperature",
                     mean_of("h_cents", "h_n").alias("avg_humidity"), "min_humidity", "max_humidity")
+
+
+def compact_hourly_rollup(spark: SparkSession, table_path: str, new_path: str) -> None:
+    """Write the table with one partial per (device, hour) to a new location."""
+    merged = _merged(spark, table_path)
+    hw = spark.read.parquet(os.path.join(table_path, "_ledger")).agg(F.max("max_id")).first()[0]
+    merged.withColumn("max_id", F.lit(hw)).write.partitionBy("bucket_date") \
+        .parquet(os.path.join(new_path, "partials"))
+    spark.read.parquet(os.path.join(table_path, "_ledger")).write.parquet(os.path.join(new_path, "_ledger"))
