@@ -361,3 +361,13 @@ def apply_rule_changes(rules: DataFrame, history: DataFrame, changes: DataFrame,
                     F.lit(None).cast("bigint").alias("created_by_change")))
     history_after = history.join(deleted.withColumnRenamed("id", "alert_id"), "alert_id", "left_anti")
     return kept.unionByName(created), history_after, decisions
+
+
+def acknowledgement_latency(history: DataFrame) -> DataFrame:
+    """Per device: acknowledged alerts (with an acknowledgement time not before the
+    firing), and the mean and longest seconds from firing to acknowledgement."""
+    acked = history.filter(F.col("acknowledged_at").isNotNull() & (F.col("acknowledged_at") >= F.col("triggered_at")))
+    wait = F.unix_seconds("acknowledged_at") - F.unix_seconds("triggered_at")
+    return (acked.groupBy("device_id")
+            .agg(F.count(F.lit(1)).alias("acknowledged"), F.avg(wait.cast("double")).alias("avg_seconds"),
+                 F.max(wait).alias("max_seconds")))

@@ -126,3 +126,20 @@ def duplicate_readings(readings: DataFrame) -> DataFrame:
                  F.count_distinct("temperature", "humidity").alias("value_variants"),
                  F.min("id").alias("first_id"), F.max("received_at").alias("last_received"))
             .filter(F.col("copies") > 1))
+
+
+def device_health_daily(readings: DataFrame, clock_floor: str = "2000-01-01 00:00:00") -> DataFrame:
+    """Per device and UTC day of arrival: readings, sensor errors, late-synced and
+    clock-suspect readings, and the share of readings that are sensor errors.
+
+    Grouped by arrival day (``received_at``) so rows with broken device clocks land on
+    the day they were received; legacy rows without an arrival time are left out.
+    """
+    from thermofleet.functions import as_instant
+    err = F.coalesce(sensor_error(), F.lit(False))
+    return (readings.filter(F.col("received_at").isNotNull())
+            .groupBy("device_id", F.to_date("received_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("readings"), F.count_if(err).alias("sensor_errors"),
+                 F.count_if(F.coalesce("is_synced_late", F.lit(False))).alias("late_readings"),
+                 F.count_if(F.col("recorded_at") < as_instant(clock_floor)).alias("clock_suspect"))
+            .withColumn("error_share", F.col("sensor_errors") / F.col("readings")))

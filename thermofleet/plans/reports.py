@@ -375,3 +375,13 @@ def apply_rule_changes(spark: SparkSession, location: str) -> DataFrame:
     rules, history, changes, devices, users = _t(spark, location, "alerts", "alert_history", "rule_changes",
                                                  "devices", "users")
     return alerts.apply_rule_changes(rules, history, changes, devices, users, max_rules=10)[0]
+
+
+def device_health_daily(spark: SparkSession, location: str) -> DataFrame:
+    """Per device and arrival day: volume and shares of failed, late and clock-broken readings."""
+    return quality.device_health_daily(read_table(spark, location, "sensor_readings"))
+
+
+def alert_ack_latency(spark: SparkSession, location: str) -> DataFrame:
+    """Per device: how quickly fired alerts were acknowledged."""
+    return alerts.acknowledgement_latency(read_table(spark, location, "alert_history"))
