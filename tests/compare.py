@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB's answer to a reference query, ignoring row order."""
+"""Compare a Spark result with the rows DuckDB returns for a SQL statement, ignoring row order."""
 
 from __future__ import annotations
 

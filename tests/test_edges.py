@@ -114,7 +114,7 @@ def test_log_parsing(spark):
     # made-up log lines for the test
     lines = ["[2026-03-01 07:00:05] [ERROR] Upload failed {\"device_id\": 5, \"err\": \"x\"}\r",
              "[2026-03-01 07:00:06] [error] Upload FAILED {broken",
-             "#0 /srv/app/x.php(12): f()", "", "[2026-03-01 07:00:07] [INFO] ok {}",
+             "#0 /srv/app/handlers.py(12): f()", "", "[2026-03-01 07:00:07] [INFO] ok {}",
              "[bad time] [WARNING] note {\"a\": {\"b\": [1, 2]}, \"c\": null}"]
     df = spark.createDataFrame([("n1/app_2026-03-01.log", i + 1, l) for i, l in enumerate(lines)]
                                + [("n1/other.log", 1, lines[0])], LOG_LINES)
