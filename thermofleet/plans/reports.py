@@ -11,7 +11,15 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from thermofleet.operators import (
     access, alerts, availability, fleet, ingest, logs, quality, registry, retention, rollups,
 )
-from thermofleet.sources import read_table
+from thermofleet.session import configure
+from thermofleet.sources import read_table as _read_table
+
+def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """Read a stored table for a report; reports bucket and format times in UTC, so the
+    session is pinned to UTC (and adaptive execution) first."""
+    configure(spark)
+    return _read_table(spark, location, name)
+
 
 AS_OF = "2026-04-01 00:00:00"
 HISTORY_START = "2026-01-01 00:00:00"
