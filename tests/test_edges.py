@@ -250,3 +250,62 @@ def test_device_detail_nests_stats_and_rules(spark, data_root):
         assert tuple(row.statistics) == (s.total_readings, s.first_reading, s.last_reading, s.avg_temperature,
                                          s.avg_humidity)
         assert [a.id for a in row.active_alerts] == ranked.get(d, [])
+
+
+def test_retention_boundaries(spark):
+    from thermofleet.operators import retention
+    cutoff = AS_OF - dt.timedelta(days=730)
+    readings = spark.createDataFrame([(1, 1, Decimal("1"), Decimal("1"), None, None, cutoff, None, None),
+                                      (2, 1, Decimal("1"), Decimal("1"), None, None, cutoff - dt.timedelta(seconds=1),
+                                       None, None),
+                                      (3, 1, Decimal("1"), Decimal("1"), None, None,
+                                       dt.datetime(1970, 1, 1, 1, tzinfo=dt.timezone.utc), None, None)],
+                                     SENSOR_READINGS)
+    history = spark.createDataFrame([(1, 1, 1, cutoff - dt.timedelta(days=1), "active"),
+                                     (2, 1, 1, cutoff - dt.timedelta(days=1), "resolved"),
+                                     (3, 1, 1, cutoff - dt.timedelta(days=1), None)],
+                                    "id long, alert_id long, device_id long, triggered_at timestamp, status string")
+    row = retention.retention_summary(readings, history, AS_OF).first()
+    assert (row.deleted_readings, row.kept_readings, row.deleted_alerts, row.kept_alerts) == (2, 1, 1, 2)
+    assert row.cutoff.replace(tzinfo=dt.timezone.utc) == cutoff
+
+
+def test_patch_keeps_unsent_fields(spark):
+    users = spark.createDataFrame([(1, "ana", "a@x", None, "viewer", True, 0, None, None, None, None)], USERS)
+    devs = spark.createDataFrame([(7, 1, "DEV_x", "Hall", "t", "d", "north", True, None, None, None, None, None)],
+                                 DEVICES)
+    ops = spark.createDataFrame([(1, AS_OF, "update", 1, 7, None, None, None, None, False, None),
+                                 (2, AS_OF, "update", 1, 7, None, None, None, None, None, None)], DEVICE_OPS)
+    row = registry.patch_devices(devs, ops, users).first()
+    assert (row.location, row.is_active, row.device_name) == ("north", False, "Hall")
+    reasons = {r.seq: r.reason for r in registry.patch_decisions(devs, ops, users).collect()}
+    assert reasons == {1: None, 2: "empty_patch"}
+
+
+def test_out_of_range_batch_leaves_last_seen(spark):
+    import json
+    from thermofleet.operators import ingest
+    from thermofleet.schemas import REQUESTS
+    seen = AS_OF - dt.timedelta(days=1)
+    # made-up token for the test
+    token = "DEV_" + "c" * 32
+    devs = spark.createDataFrame([(7, 1, token, "Hall", "t", None, None, True, seen, None, None, None, None)], DEVICES)
+    body = json.dumps({"readings": [{"temperature": 20, "humidity": 40}, {"temperature": 1000, "humidity": 40}]})
+    reqs = spark.createDataFrame([(1, AS_OF, "batch", token, None, body)], REQUESTS)
+    attributed = ingest.attribute_requests(reqs, devs)
+    batches = ingest.parse_batch(attributed)
+    singles = ingest.parse_single(attributed)
+    assert {r.reason for r in batches.collect()} == {"out_of_range"}
+    row = ingest.refresh_last_seen(devs, attributed, singles, batches).first()
+    assert row.last_seen.replace(tzinfo=dt.timezone.utc) == seen
+    assert ingest.accepted_readings(singles, batches).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_receipts_add_up_to_batch_length(spark, data_root, scale):
+    location = os.path.join(data_root, scale)
+    receipts = {r.request_id: r.inserted + r.skipped for r in reports.sync_receipts(spark, location).collect()}
+    elements = reports.parse_batch_requests(spark, location).filter("pos IS NOT NULL") \
+        .groupBy("request_id").count().collect()
+    lengths = {r.request_id: r["count"] for r in elements}
+    assert all(receipts[k] == lengths.get(k, 0) for k in receipts)
