@@ -50,3 +50,23 @@ def test_login_and_log_jobs(spark, data_root, scratch):
     kept = spark.read.parquet(os.path.join(scratch, "logs", "log_lines")).count()
     report = reports.expire_app_logs(spark, location)
     assert kept == report.filter("kept").groupBy().sum("lines").first()[0]
+
+
+def test_provision_job(spark, data_root, scratch):
+    location = os.path.join(data_root, "odd")
+    changes.run_provisions(spark, location, scratch, ingest_url="https://ingest.example/api/data")
+    rules = spark.read.parquet(os.path.join(scratch, "alerts"))
+    added = reports.provision_devices(spark, location).count()
+    assert rules.count() == read_table(spark, location, "alerts").count() + added
+    assert rules.select("id").distinct().count() == rules.count()
+    configs = spark.read.parquet(os.path.join(scratch, "provision_configs")).collect()
+    assert configs and {(c.heartbeat_s, c.buffer_size) for c in configs} == {(300, 100)}
+    assert all(c.device_token.startswith("DEV_") for c in configs)
+
+
+def test_constraint_job(spark, data_root, scratch):
+    from thermofleet.plans import jobs
+    location = os.path.join(data_root, "sf0.01")
+    assert jobs.run_constraint_check(spark, location, scratch) == []
+    violations = spark.read.parquet(os.path.join(scratch, "violations"))
+    assert violations.count() == reports.check_constraints(spark, location).count()
