@@ -212,7 +212,7 @@ def compare_devices(readings: DataFrame, device_ids, start, end) -> DataFrame:
             .orderBy("time_bucket"))
 
 
-def daily_percentiles(readings: DataFrame, start, end, accuracy: int = 10_000) -> DataFrame:
+def daily_percentiles(readings: DataFrame, start, end, accuracy: int = 1_000) -> DataFrame:
     """Approximate daily median and 95th percentile of valid temperatures per device.
 
     ``percentile_approx`` keeps a bounded sketch per group (rank error at most
