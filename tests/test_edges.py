@@ -309,3 +309,15 @@ def test_receipts_add_up_to_batch_length(spark, data_root, scale):
         .groupBy("request_id").count().collect()
     lengths = {r.request_id: r["count"] for r in elements}
     assert all(receipts[k] == lengths.get(k, 0) for k in receipts)
+
+
+def test_viewer_page_and_period_stats(spark, data_root):
+    location = os.path.join(data_root, "sf0.01")
+    devices, users, readings = (read_table(spark, location, n) for n in ("devices", "users", "sensor_readings"))
+    viewer = users.filter("role = 'viewer' AND is_active").orderBy("id").first().id
+    page = fleet.list_devices(devices, users, readings, AS_OF, user_id=viewer).collect()
+    own = devices.filter(F.col("user_id") == viewer).count()
+    assert page and page[0].total_items == own and len(page) == min(own, 20)
+    by_period = rollups.device_stats(readings, devices, period="30d", as_of=AS_OF)
+    by_since = rollups.device_stats(readings, devices, since="2026-03-02 00:00:00")
+    assert sorted(map(tuple, by_period.collect())) == sorted(map(tuple, by_since.collect()))

@@ -135,16 +135,19 @@ def device_detail(devices: DataFrame, users: DataFrame, readings: DataFrame, rul
 
 
 def list_devices(devices: DataFrame, users: DataFrame, readings: DataFrame, as_of, page: int = 1,
-                 limit: int = 20, max_limit: int = 100) -> DataFrame:
+                 limit: int = 20, max_limit: int = 100, user_id=None) -> DataFrame:
     """One page of owned devices, newest first (created_at, then id, descending).
 
     The page is a top-k (TakeOrderedAndProject); the latest reading is computed only for
     the page's devices, and the total is a scalar subquery, so no step grows with the
-    product of devices and pages.
+    product of devices and pages. With ``user_id`` the list is what that user may see
+    (all devices for an admin, their own for a viewer); ``None`` is the admin view.
     """
     if page < 1 or limit < 1:
         raise ValueError("page and limit start at 1")
     limit = min(limit, max_limit)
+    if user_id is not None:
+        devices = scope_to_user(devices, devices, users, user_id, column="id")
     owners = users.select(F.col("id").alias("user_id"), F.col("username").alias("owner_username"))
     listed = devices.join(owners, "user_id").select(
         F.col("id").alias("device_id"), "device_name", "owner_username", "created_at")

@@ -75,12 +75,16 @@ def clean_history(readings: DataFrame, start=None, end=None, interval: str = "ho
     return reading_history(readings.filter(~sensor_error()), start, end, interval, tz, device_ids)
 
 
-def device_stats(readings: DataFrame, devices: DataFrame, since, device_ids=None) -> DataFrame:
-    """Per device in ``devices``: count, means, extremes and mean battery since ``since``.
+def device_stats(readings: DataFrame, devices: DataFrame, since=None, device_ids=None, period: str | None = None,
+                 as_of=None) -> DataFrame:
+    """Per device in ``devices``: count, means, extremes and mean battery since ``since``
+    (or over ``period`` before ``as_of``, as in :func:`time_range`).
 
     The window is ``recorded_at >= since`` with no upper bound (future-dated rows count).
     Devices without readings get a count of 0 and null statistics.
     """
+    if since is None:
+        since = as_instant(as_of) - F.make_dt_interval(secs=F.lit(PERIODS.get(period, PERIODS["24h"])))
     recent = for_devices(readings.filter(F.col("recorded_at") >= as_instant(since)), device_ids)
     stats = (recent.groupBy("device_id")
              .agg(F.count(F.lit(1)).alias("total_readings"), *_measure_aggs(),
