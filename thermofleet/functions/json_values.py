@@ -33,11 +33,6 @@ def field(value: Column, name: str) -> Column:
     return F.try_variant_get(value, f"$.{name}", "variant")
 
 
-def json_object(text: Column) -> Column:
-    """The JSON text as ``map<string, variant>`` if it is a JSON object, else null."""
-    return F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>")
-
-
 def type_of(value: Column) -> Column:
     """The JSON type name of a VARIANT (``STRING``, ``BIGINT``, ``DECIMAL(4,2)``, ``VOID``...)."""
     return F.schema_of_variant(value)
