@@ -58,3 +58,22 @@ def test_dedup_prunes_stored_dates(spark, data_root, scratch):
                                          F.lit("batch").alias("channel"), "device_id", "recorded_at", "received_at")
     plan = executed(ingest.dedup_readings(incoming, stored))
     assert "dynamicpruningexpression(recorded_date" in plan
+
+
+def test_partitioned_store_is_pruned_by_date(spark, data_root, scratch):
+    from thermofleet.operators import rollups
+    location = os.path.join(data_root, "sf0.01")
+    readings = read_table(spark, location, "sensor_readings")
+    readings.withColumn("recorded_date", F.to_date("recorded_at")).write.partitionBy("recorded_date") \
+        .parquet(os.path.join(scratch, "store"))
+    store = spark.read.parquet(os.path.join(scratch, "store"))
+    week = rollups.reading_history(store, "2026-03-24 00:00:00", "2026-03-31 00:00:00", "hour")
+    plan = week._jdf.queryExecution().executedPlan().toString()
+    scan = next(line for line in plan.splitlines() if "FileScan" in line)
+    partition_filters = scan.split("PartitionFilters")[1].split("PushedFilters")[0]
+    assert ">= 2026-03-24)" in partition_filters and "<= 2026-03-31)" in partition_filters
+    plain = rollups.reading_history(readings, "2026-03-24 00:00:00", "2026-03-31 00:00:00", "hour")
+    assert sorted(map(tuple, week.collect())) == sorted(map(tuple, plain.collect()))
+    recent = rollups.recent_summary(store, read_table(spark, location, "devices"), "2026-04-01 00:00:00")
+    assert tuple(recent.first()) == tuple(rollups.recent_summary(
+        readings, read_table(spark, location, "devices"), "2026-04-01 00:00:00").first())

@@ -2,10 +2,10 @@
 
 from thermofleet.functions.core import (
     as_instant, exact_mean, mean_of, cents_sum, liveness, local_day, local_time, sensor_error,
-    in_types, measure_for, seconds_between,
+    in_types, measure_for, seconds_between, with_date_bounds,
 )
 
 __all__ = [
     "as_instant", "exact_mean", "mean_of", "cents_sum", "liveness", "local_day", "local_time",
-    "sensor_error", "in_types", "measure_for", "seconds_between",
+    "sensor_error", "in_types", "measure_for", "seconds_between", "with_date_bounds",
 ]

@@ -94,3 +94,21 @@ def measure_for(alert_type: ColumnOrName, temperature: ColumnOrName = "temperatu
                 humidity: ColumnOrName = "humidity") -> Column:
     """The measure a rule tests: temperature for ``temperature_*`` rules, else humidity."""
     return F.when(_col(alert_type).startswith("temperature"), _col(temperature)).otherwise(_col(humidity))
+
+
+def with_date_bounds(df, lo=None, hi=None, date_column: str = "recorded_date"):
+    """Add partition bounds for a time filter on a table partitioned by UTC date.
+
+    Spark does not derive ``recorded_date`` bounds from a ``recorded_at`` range, so
+    without them a date-partitioned store is listed and opened in full. ``lo`` and ``hi``
+    are the (inclusive) instant bounds of the time filter; inputs without the date
+    column are returned unchanged.
+    """
+    if date_column not in df.columns:
+        return df
+    cond = F.lit(True)
+    if lo is not None:
+        cond = cond & (F.col(date_column) >= F.to_date(as_instant(lo)))
+    if hi is not None:
+        cond = cond & (F.col(date_column) <= F.to_date(as_instant(hi)))
+    return df.filter(cond)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from thermofleet.functions import as_instant, exact_mean
+from thermofleet.functions import as_instant, exact_mean, with_date_bounds
 
 
 def retention_cutoff(as_of, days: int = 730):
@@ -47,7 +47,8 @@ def export_rows(readings: DataFrame, devices: DataFrame, start, end) -> DataFram
     """Readings of known devices with recorded_at in [start, end], with the device name,
     ordered by device, time and id."""
     names = devices.select(F.col("id").alias("device_id"), "device_name")
-    rows = readings.filter(F.col("recorded_at").between(as_instant(start), as_instant(end)))
+    rows = with_date_bounds(readings, start, end).filter(
+        F.col("recorded_at").between(as_instant(start), as_instant(end)))
     return (rows.join(names, "device_id")
             .select("id", "device_id", "device_name", "recorded_at", "temperature", "humidity", "battery_level",
                     "signal_strength")

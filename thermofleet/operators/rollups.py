@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from thermofleet.functions import (
-    as_instant, cents_sum, exact_mean, local_time, mean_of, sensor_error,
+    as_instant, cents_sum, exact_mean, local_time, mean_of, sensor_error, with_date_bounds,
 )
 
 _BUCKET_FORMATS = {"minute": "yyyy-MM-dd HH:mm", "hour": "yyyy-MM-dd HH:00"}
@@ -34,6 +34,8 @@ def in_range(readings: DataFrame, start=None, end=None, column: str = "recorded_
         cond = cond & (F.col(column) >= as_instant(start))
     if end is not None:
         cond = cond & (F.col(column) <= as_instant(end))
+    if column == "recorded_at":
+        readings = with_date_bounds(readings, start, end)
     return readings.filter(cond)
 
 
@@ -85,7 +87,8 @@ def device_stats(readings: DataFrame, devices: DataFrame, since=None, device_ids
     """
     if since is None:
         since = as_instant(as_of) - F.make_dt_interval(secs=F.lit(PERIODS.get(period, PERIODS["24h"])))
-    recent = for_devices(readings.filter(F.col("recorded_at") >= as_instant(since)), device_ids)
+    recent = for_devices(with_date_bounds(readings, since).filter(F.col("recorded_at") >= as_instant(since)),
+                         device_ids)
     stats = (recent.groupBy("device_id")
              .agg(F.count(F.lit(1)).alias("total_readings"), *_measure_aggs(),
                   exact_mean("battery_level").alias("avg_battery")))
@@ -122,7 +125,7 @@ def _owned_partials(readings: DataFrame, devices: DataFrame) -> DataFrame:
 def fleet_stats(readings: DataFrame, devices: DataFrame, since) -> DataFrame:
     """One row: all devices (silent and deleted included), their readings since ``since``
     and reading-weighted means of both measures."""
-    recent = readings.filter(F.col("recorded_at") >= as_instant(since))
+    recent = with_date_bounds(readings, since).filter(F.col("recorded_at") >= as_instant(since))
     parts = _owned_partials(recent, devices)
     return parts.agg(
         F.count(F.lit(1)).alias("total_devices"),
@@ -138,7 +141,7 @@ def fleet_stats_per_user(readings: DataFrame, devices: DataFrame, users: DataFra
     One ``rollup`` over per-device partials yields every owner's totals and the fleet
     total in a single aggregation; each user then joins to the row of their scope.
     """
-    recent = readings.filter(F.col("recorded_at") >= as_instant(since))
+    recent = with_date_bounds(readings, since).filter(F.col("recorded_at") >= as_instant(since))
     parts = _owned_partials(recent, devices)
     scopes = (parts.rollup("user_id")
               .agg(F.count(F.lit(1)).alias("total_devices"),
@@ -162,7 +165,7 @@ def fleet_stats_per_user(readings: DataFrame, devices: DataFrame, users: DataFra
 
 def _recent_readings(readings: DataFrame, as_of, hours: int) -> DataFrame:
     cutoff = as_instant(as_of) - F.make_dt_interval(hours=F.lit(hours))
-    return readings.filter(F.col("recorded_at") > cutoff)
+    return with_date_bounds(readings, cutoff).filter(F.col("recorded_at") > cutoff)
 
 
 def recent_summary(readings: DataFrame, devices: DataFrame, as_of, hours: int = 24) -> DataFrame:
@@ -222,8 +225,9 @@ def daily_percentiles(readings: DataFrame, start, end, accuracy: int = 1_000) ->
     ``percentile_approx`` keeps a bounded sketch per group (rank error at most
     n/accuracy), so a hot device costs no more memory than a quiet one.
     """
-    df = readings.filter((F.col("recorded_at") >= as_instant(start)) & (F.col("recorded_at") < as_instant(end))
-                         & F.col("temperature").between(-40, 80))
+    df = with_date_bounds(readings, start, end).filter(
+        (F.col("recorded_at") >= as_instant(start)) & (F.col("recorded_at") < as_instant(end))
+        & F.col("temperature").between(-40, 80))
     q = F.percentile_approx(F.col("temperature").cast("double"), [0.5, 0.95], accuracy)
     return (df.groupBy("device_id", F.to_date("recorded_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("readings"), q.alias("_q"))
@@ -233,7 +237,8 @@ def daily_percentiles(readings: DataFrame, start, end, accuracy: int = 1_000) ->
 
 def distinct_devices_daily(readings: DataFrame, start, end, rsd: float = 0.01) -> DataFrame:
     """Per UTC day: HyperLogLog++ estimate of reporting devices and the exact reading count."""
-    df = readings.filter((F.col("recorded_at") >= as_instant(start)) & (F.col("recorded_at") < as_instant(end)))
+    df = with_date_bounds(readings, start, end).filter(
+        (F.col("recorded_at") >= as_instant(start)) & (F.col("recorded_at") < as_instant(end)))
     return (df.groupBy(F.to_date("recorded_at").alias("day"))
             .agg(F.approx_count_distinct("device_id", rsd).cast("double").alias("devices"),
                  F.count(F.lit(1)).alias("readings")))
@@ -253,7 +258,12 @@ def time_range(df: DataFrame, as_of, start=None, end=None, period: str | None =
     now = as_instant(as_of)
     if period is not None:
         secs = PERIODS.get(period, PERIODS["24h"])
-        return df.filter(F.col(column) >= now - F.make_dt_interval(secs=F.lit(secs)))
+        lo = now - F.make_dt_interval(secs=F.lit(secs))
+        if column == "recorded_at":
+            df = with_date_bounds(df, lo)
+        return df.filter(F.col(column) >= lo)
     lo = as_instant(start) if start is not None else now - F.make_dt_interval(hours=F.lit(24))
     hi = as_instant(end) if end is not None else now
+    if column == "recorded_at":
+        df = with_date_bounds(df, lo, hi)
     return df.filter(F.col(column).between(lo, hi))
