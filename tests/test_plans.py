@@ -68,7 +68,11 @@ def test_partitioned_store_is_pruned_by_date(spark, data_root, scratch):
         .parquet(os.path.join(scratch, "store"))
     store = spark.read.parquet(os.path.join(scratch, "store"))
     week = rollups.reading_history(store, "2026-03-24 00:00:00", "2026-03-31 00:00:00", "hour")
-    plan = week._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        plan = week._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     scan = next(line for line in plan.splitlines() if "FileScan" in line)
     partition_filters = scan.split("PartitionFilters")[1].split("PushedFilters")[0]
     assert ">= 2026-03-24)" in partition_filters and "<= 2026-03-31)" in partition_filters
