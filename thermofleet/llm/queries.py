@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from thermofleet.llm import extraction, placement, quality, reputation, wavelet
+from thermofleet.llm import bpe, extraction, placement, quality, reputation, wavelet
 from thermofleet.session import scratch_path
 
 #: Site rules in force: (verdict, host, path prefix).
@@ -60,3 +60,9 @@ def token_files(spark: SparkSession, location: str, tokenizers: str | None = Non
     vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     wavelet.write_tokens(_table(spark, location, "documents"), path, vocabulary, end_id=1)
     return wavelet.read_documents(spark, path)
+
+
+def encoding_round_trip(spark: SparkSession, location: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of every document's byte-pair encoding and of the text it decodes to."""
+    vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return bpe.encoding_digests(_table(spark, location, "documents"), vocabulary)
