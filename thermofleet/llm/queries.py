@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from thermofleet.llm import bpe, extraction, placement, quality, reputation, wavelet
+from thermofleet.llm import bpe, extraction, passages, placement, quality, reputation, wavelet
 from thermofleet.session import scratch_path
 
 #: Site rules in force: (verdict, host, path prefix).
@@ -66,3 +66,8 @@ def encoding_round_trip(spark: SparkSession, location: str, tokenizers: str | No
     """Digests of every document's byte-pair encoding and of the text it decodes to."""
     vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return bpe.encoding_digests(_table(spark, location, "documents"), vocabulary)
+
+
+def repeated_passages(spark: SparkSession, location: str) -> DataFrame:
+    """Every document without runs of 13 words that an earlier document has."""
+    return passages.remove_repeats(_table(spark, location, "documents"), digest=True)

@@ -6,6 +6,7 @@ so a batch of texts needs only its distinct words encoded. Ids are then gathered
 
 from __future__ import annotations
 
+import os
 import sys
 
 import numpy as np
@@ -23,7 +24,11 @@ def worker_cache() -> dict:
 
 
 def load_tokenizer(path: str):
-    """The tokenizer in the file at ``path``, without truncation and padding."""
+    """The tokenizer in the file at ``path``, without truncation and padding.
+
+    Its own threads are turned off, as tasks already use every core.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     cache = worker_cache()
     if ("tokenizer", path) not in cache:
         from tokenizers import Tokenizer
@@ -47,6 +52,22 @@ def gather(lists: np.ndarray, starts: np.ndarray, picks: np.ndarray) -> tuple[np
     return lists[at], sizes
 
 
+def _encode_distinct(words: list[str], tokenizer, together: int = 2000) -> tuple[np.ndarray, np.ndarray]:
+    """Flat ids of distinct words, and where each word's ids start.
+
+    Words are encoded many at a time, parted by blanks; each id's place in that text tells
+    which word it belongs to.
+    """
+    found, counts = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
+    groups = [words[i: i + together] for i in range(0, len(words), together)]
+    for group, encoded in zip(groups, tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)):
+        ends = np.cumsum([len(word) + 1 for word in group])
+        places = np.fromiter((place for place, _ in encoded.offsets), np.int64, len(encoded))
+        found.append(np.array(encoded.ids, np.uint32))
+        counts.append(np.bincount(np.searchsorted(ends, places, "right"), minlength=len(group)))
+    return np.concatenate(found), np.cumsum(np.concatenate(counts))
+
+
 def encode_words(texts: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
     """Flat ids of all texts as the tokenizer encodes them whole, and each text's id count.
 
@@ -56,12 +77,7 @@ def encode_words(texts: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
     texts = pc.replace_substring(pc.fill_null(texts, "").cast(pa.large_string()), "\n", " ")
     words = pc.split_pattern(texts, " ")
     coded = words.flatten().dictionary_encode()
-    if isinstance(coded, pa.ChunkedArray):
-        coded = coded.combine_chunks()
-    found = [e.ids for e in tokenizer.encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)]
-    starts = np.zeros(len(found) + 1, np.int64)
-    np.cumsum([len(ids) for ids in found], out=starts[1:])
-    flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(starts[-1]))
+    flat, starts = _encode_distinct(coded.dictionary.to_pylist(), tokenizer)
     ids, sizes = gather(flat, starts, coded.indices.to_numpy(zero_copy_only=False))
     upto = np.concatenate([[0], np.cumsum(sizes)])
     bounds = words.offsets.to_numpy() - words.offsets[0].as_py()

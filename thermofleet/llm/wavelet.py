@@ -150,8 +150,8 @@ def _build(tokenizer_path: str, end_id: int, shard_tokens: int):
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names)
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 2000):
-                piece = batch.slice(at, 2000)
+            for at in range(0, batch.num_rows, 8000):
+                piece = batch.slice(at, 8000)
                 ids, sizes = encode_words(piece.column("text"), tokenizer)
                 ends = np.cumsum(sizes)
                 for doc, size, end in zip(piece.column("doc_id").to_pylist(), sizes.tolist(), ends.tolist()):
