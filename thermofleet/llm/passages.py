@@ -16,9 +16,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
-from thermofleet.session import materialize
 from thermofleet.llm.words import Words, slices
 
 WINDOW, KEY = 13, 5
@@ -82,7 +81,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keep = np.isin(tag(owner, key), tag(marks[:, 0], marks[:, 1]))
             at, owner = at[keep], owner[keep]
             run = words.windows(WINDOW)[at].view(np.int64) if len(at) else np.zeros(0, np.int64)
-            doc = part.column("doc_id").to_numpy()[owner]
+            doc = part.column("doc_id").fill_null(0).to_numpy()[owner]  # null ids never have keys
             order = np.lexsort((doc, run))
             first = np.ones(len(run), bool)
             first[1:] = run[order][1:] != run[order][:-1]
@@ -119,22 +118,25 @@ def _kept(digest: bool):
     return remove
 
 
+def _meeting(value: str) -> Window:
+    """Rows of one value meet, at most one from each part; known ones are dealt out by document."""
+    return Window.partitionBy(value, F.when(F.col("known"), F.col("doc_id")).otherwise(-1))
+
+
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """Per document, ``places``: word numbers at which a run of an earlier document starts.
 
     Documents without any are left out. A list is bounded by its document's words.
     """
     keys = docs.mapInArrow(_keys, "key long, doc_id long, known boolean")
-    alone = keys.where("not known").select("key", "doc_id").repartition("key")
-    several = alone.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("key")
-    marks = (alone.join(several, "key", "left_semi").union(keys.where("known").select("key", "doc_id"))
-             .groupBy("doc_id").agg(F.collect_set("key").alias("keys")))
-    runs = materialize(docs.join(marks, "doc_id").select("doc_id", "text", "keys")
-                       .mapInArrow(_runs, "run long, doc_id long, place int, known boolean"))
-    open_ = runs.where("not known").select("run", "doc_id", "place")
-    firsts = open_.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    repeated = open_.join(firsts.select("run", "first"), "run").where("doc_id > first").select("doc_id", "place")
-    return (repeated.union(runs.where("known").select("doc_id", "place"))
+    low, high = (f("doc_id").over(_meeting("key")) for f in (F.min, F.max))
+    marks = (keys.select("key", "doc_id", "known", low.alias("low"), high.alias("high"))
+             .where("known or low < high").groupBy("doc_id").agg(F.collect_set("key").alias("keys")))
+    # A left join, so that this exchange of the texts is the one that remove_repeats() reads too.
+    runs = (docs.join(marks, "doc_id", "left").select("doc_id", "text", F.coalesce("keys", F.array().cast("array<long>")).alias("keys"))
+            .mapInArrow(_runs, "run long, doc_id long, place int, known boolean"))
+    first = F.min("doc_id").over(_meeting("run"))
+    return (runs.select("doc_id", "place", "known", first.alias("first")).where("known or first < doc_id")
             .groupBy("doc_id").agg(F.collect_list("place").alias("places")))
 
 
