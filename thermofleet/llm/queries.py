@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from thermofleet.llm import bpe, extraction, passages, placement, quality, reputation, wavelet
+from thermofleet.llm import bpe, contamination, extraction, neighbours, passages, placement, quality, reputation, wavelet
 from thermofleet.session import scratch_path
 
 #: Site rules in force: (verdict, host, path prefix).
@@ -71,3 +71,13 @@ def encoding_round_trip(spark: SparkSession, location: str, tokenizers: str | No
 def repeated_passages(spark: SparkSession, location: str) -> DataFrame:
     """Every document without runs of 13 words that an earlier document has."""
     return passages.remove_repeats(_table(spark, location, "documents"), digest=True)
+
+
+def similar_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Class and number of near duplicates of every document."""
+    return neighbours.similar_documents(_table(spark, location, "documents"))
+
+
+def benchmark_overlaps(spark: SparkSession, location: str) -> DataFrame:
+    """Where documents repeat benchmark items."""
+    return contamination.find_overlaps(_table(spark, location, "documents"), _table(spark, location, "benchmark"))
