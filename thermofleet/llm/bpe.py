@@ -248,7 +248,7 @@ def _rounds(path: str, keep: bool):
                 little = [i.astype("<u4") for i in ids]
                 columns = {"doc_id": piece.column("doc_id"), "n_tokens": pa.array([len(i) for i in ids], pa.int64())}
                 if keep:
-                    columns |= {"ids": pa.array([i.astype(np.int64) for i in ids], pa.list_(pa.int64())), "decoded": pa.array(texts, pa.string())}
+                    columns |= {"ids": pa.array([i.astype(np.int32) for i in ids], pa.list_(pa.int32())), "decoded": pa.array(texts, pa.string())}
                 else:
                     columns |= {"ids_sha256": pa.array([hashlib.sha256(i).hexdigest() for i in little]),
                                 "decoded_sha256": pa.array([hashlib.sha256(t.encode()).hexdigest() for t in texts])}
@@ -263,7 +263,7 @@ def encode_documents(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     Null texts count as empty. Rows are encoded where they are, without a shuffle.
     """
     return docs.select("doc_id", "text").mapInArrow(
-        _rounds(vocabulary_path, True), "doc_id long, n_tokens long, ids array<long>, decoded string")
+        _rounds(vocabulary_path, True), "doc_id long, n_tokens long, ids array<int>, decoded string")
 
 
 def encoding_digests(docs: DataFrame, vocabulary_path: str) -> DataFrame:

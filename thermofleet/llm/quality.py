@@ -68,15 +68,17 @@ def _repeated_words(hashes: Column) -> Column:
         F.size(F.array_distinct(w)) == F.size(w), F.lit(0)).otherwise(_given(starts(w), covered))))
 
 
-def measure(docs: DataFrame) -> DataFrame:
+def measure(docs: DataFrame, *carried: str) -> DataFrame:
     """Measurements of every whole text: one row per document, with no shuffle.
 
+    ``carried`` columns go along unchanged.
+
     Words are runs of characters other than blanks and the control characters 9 to 13. A null
     text has no words and zero everywhere.
     """
     # explode() of one array element keeps the split from being repeated in each measurement.
-    text = docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
-    split = text.select("doc_id", "text", F.explode(F.array(F.filter(F.split("text", SPACE), lambda w: w != ""))).alias("words"))
+    text = docs.select("doc_id", *carried, F.coalesce(F.col("text"), F.lit("")).alias("text"))
+    split = text.select("*", F.explode(F.array(F.filter(F.split("text", SPACE), lambda w: w != ""))).alias("words"))
     hashed = split.select("*", F.explode(F.array(F.transform("words", lambda w: F.xxhash64(w)))).alias("hashes"))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     hashed = hashed.select("*", F.explode(F.array(lines)).alias("lines"))
@@ -90,13 +92,13 @@ def measure(docs: DataFrame) -> DataFrame:
         F.size("lines").cast("long").alias("n_lines"),
         F.size(F.filter(F.zip_with("hashes", F.slice("hashes", 2, F.greatest(F.size("hashes"), F.lit(1))), lambda a, b: a == b), lambda same: same)).cast("long").alias("n_stutters"),
         only(r"\p{Lu}").alias("n_capitals"),
-        only("|").alias("n_bars"))
+        only("|").alias("n_bars"), *carried)
 
 
-def ledger(docs: DataFrame) -> DataFrame:
+def ledger(docs: DataFrame, *carried: str) -> DataFrame:
     """The measurements of every document and ``failed bigint``, one bit per failed rule."""
     bits = [F.when(F.expr(rule), F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i, rule in enumerate(RULES.values())]
-    return measure(docs).withColumn("failed", reduce(lambda a, b: a.bitwiseOR(b), bits))
+    return measure(docs, *carried).withColumn("failed", reduce(lambda a, b: a.bitwiseOR(b), bits))
 
 
 def apply_policy(entries: DataFrame, version: str) -> DataFrame:
@@ -104,6 +106,12 @@ def apply_policy(entries: DataFrame, version: str) -> DataFrame:
     return entries.withColumn("kept", F.col("failed").bitwiseAND(F.lit(mask(POLICIES[version])).cast("long")) == 0)
 
 
+def accepted(docs: DataFrame, version: str) -> DataFrame:
+    """The documents, with all their columns, that a policy keeps."""
+    whole = docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))
+    return apply_policy(ledger(whole, "_row"), version).where("kept").select("_row.*")
+
+
 def ablations(entries: DataFrame, version: str) -> DataFrame:
     """What each rule of a policy costs: documents failing it, and those kept without it.
 

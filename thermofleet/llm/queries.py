@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from thermofleet.llm import bpe, contamination, extraction, neighbours, passages, placement, quality, reputation, wavelet
+from thermofleet.llm import bpe, contamination, extraction, lines, neighbours, passages, placement, quality, reputation, wavelet
 from thermofleet.session import scratch_path
 
 #: Site rules in force: (verdict, host, path prefix).
@@ -81,3 +81,8 @@ def similar_documents(spark: SparkSession, location: str) -> DataFrame:
 def benchmark_overlaps(spark: SparkSession, location: str) -> DataFrame:
     """Where documents repeat benchmark items."""
     return contamination.find_overlaps(_table(spark, location, "documents"), _table(spark, location, "benchmark"))
+
+
+def unrepeated_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Every document without lines that repeat, exactly or nearly, elsewhere."""
+    return lines.remove_repeated_lines(_table(spark, location, "documents"))
