@@ -22,6 +22,7 @@ LANES, SUMS = 3, 14
 LANE = 21
 BITS = LANES * SUMS
 BLOCKS, AGREEING = 5, 3
+TELLING = 4
 #: Lines that meet by chance differ in half of the other bits.
 MOST_BITS = 6
 #: Above this length, shared words stand in for the edit distance, whose cost is quadratic.
@@ -40,15 +41,19 @@ def sketch_lines(docs: DataFrame, least_words: int = 5) -> DataFrame:
     """
     lines = docs.select("doc_id", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line_no", "line"))
     words = F.filter(F.split(F.lower("line"), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    hashed = _once(lines, "hashes", F.transform(words, lambda w: F.xxhash64(w))).where(F.size("hashes") >= least_words)
+    named = (_once(lines, "words", words).where(F.size("words") >= least_words)
+             .select("doc_id", "line_no", F.xxhash64("words").alias("line_id"), "words"))
+    # Short words are mostly those that every text has, and would make all sketches alike.
+    telling = F.filter("words", lambda w: F.length(w) >= TELLING)
+    hashed = named.select("doc_id", "line_no", "line_id", F.explode(F.when(F.size(telling) > 0, telling).otherwise(F.col("words"))).alias("word"))
     ones = F.lit(sum(1 << LANE * lane for lane in range(LANES))).cast("long")
-    sums = F.transform(F.array(*map(F.lit, range(SUMS))), lambda j: F.aggregate(
-        "hashes", F.lit(0).cast("long"), lambda total, h: total + F.call_function("shiftrightunsigned", h, j).bitwiseAND(ones)))
-    summed = _once(hashed.select("doc_id", "line_no", F.xxhash64("hashes").alias("line_id"), F.size("hashes").alias("n"), "hashes"), "sums", sums)
+    hashed = hashed.select("doc_id", "line_no", "line_id", F.xxhash64("word").alias("h"))
+    summed = hashed.groupBy("doc_id", "line_no", "line_id").agg(
+        F.count("*").alias("n"), *[F.sum(F.shiftrightunsigned("h", j).bitwiseAND(ones)).alias(f"sum_{j}") for j in range(SUMS)])
     sketch = F.lit(0).cast("long")
     for j in range(SUMS):
         for lane in range(LANES):
-            count = F.shiftright(F.col("sums")[j], LANE * lane).bitwiseAND(F.lit((1 << LANE) - 1).cast("long"))
+            count = F.shiftright(f"sum_{j}", LANE * lane).bitwiseAND(F.lit((1 << LANE) - 1).cast("long"))
             sketch = sketch + F.when(2 * count > F.col("n"), F.lit(1 << (LANES * j + lane)).cast("long")).otherwise(F.lit(0).cast("long"))
     return summed.select("doc_id", "line_no", "line_id", sketch.alias("sketch"))
 
