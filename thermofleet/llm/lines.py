@@ -24,7 +24,7 @@ BITS = LANES * SUMS
 BLOCKS, AGREEING = 5, 3
 TELLING = 4
 #: Lines that meet by chance differ in half of the other bits.
-MOST_BITS = 6
+MOST_BITS = 4
 #: Above this length, shared words stand in for the edit distance, whose cost is quadratic.
 LONG_LINE = 20_000
 
@@ -72,9 +72,10 @@ def _meetings(lines: DataFrame) -> DataFrame:
     met = (lines.select("line_id", "sketch", F.explode(keys).alias("key"))
            .select("line_id", "sketch", F.lag(me).over(order).alias("before"), F.first(me).over(order).alias("first"))
            .where("before is not null"))
-    return (met.select("line_id", "sketch", F.explode(F.array("before", "first")).alias("other"))
-            .where((F.bit_count(F.col("sketch").bitwiseXOR(F.col("other.sketch"))) <= MOST_BITS) & (F.col("line_id") != F.col("other.line_id")))
-            .select(F.greatest("line_id", "other.line_id").alias("line_id"), F.least("line_id", "other.line_id").alias("other")).distinct())
+    near = F.filter(F.array("before", "first"), lambda o: (o["line_id"] != F.col("line_id")) & (
+        F.bit_count(o["sketch"].bitwiseXOR(F.col("sketch"))) <= MOST_BITS))
+    return (met.select("line_id", F.explode(near).alias("near"))
+            .select(F.greatest("line_id", "near.line_id").alias("line_id"), F.least("line_id", "near.line_id").alias("other")).distinct())
 
 
 def _alike(a: Column, b: Column, similarity: float) -> Column:
