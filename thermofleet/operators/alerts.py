@@ -86,8 +86,8 @@ def fire_alerts(breaches: DataFrame, history: DataFrame, cooldown_s: int = 600)
     b = breaches.select("alert_id", "reading_id", "device_id", F.col("received_at").alias("triggered_at"),
                         "value", F.col("threshold_value").alias("threshold"), F.lit(1).alias("_kind"))
     seeds = (history.select("alert_id", "triggered_at")
-             .select("alert_id", F.lit(None).cast("bigint").alias("reading_id"),
-                     F.lit(None).cast("bigint").alias("device_id"), "triggered_at",
+             .select("alert_id", F.lit(0).cast("bigint").alias("reading_id"),  # a null would turn ids into floats
+                     F.lit(0).cast("bigint").alias("device_id"), "triggered_at",
                      F.lit(None).cast("decimal(5,2)").alias("value"),
                      F.lit(None).cast("decimal(5,2)").alias("threshold"), F.lit(0).alias("_kind")))
     events = b.unionByName(seeds).withColumn("_t", F.unix_micros("triggered_at"))

@@ -67,14 +67,14 @@ def run_retirements(spark: SparkSession, location: str, out: str) -> None:
 
 
 def run_provisions(spark: SparkSession, location: str, out: str, ingest_url: str) -> None:
-    """Append provisioned rules (ids: largest stored id plus a per-run number) and write
+    """Append provisioned rules (ids: largest stored id plus the request's number times 2**31, more than a list can hold, plus the place) and write
     each accepted provision's configuration."""
     devices, rules, ops = _t(spark, location, "devices", "alerts", "device_ops")
     _write(registry.provision_decisions(devices, ops).filter(F.col("reason").isNotNull()).select("seq", "reason"),
            out, "rejected_provisions")
     new = registry.provision_rules(devices, ops)
     base = rules.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    rows = new.select((base + F.col("seq") * 1000 + F.col("pos") + 1).alias("id"), "device_id", "alert_type",
+    rows = new.select((base + F.col("seq") * (1 << 31) + F.col("pos") + 1).alias("id"), "device_id", "alert_type",
                       "threshold_value", "hysteresis", "status", F.lit(None).cast("timestamp").alias("last_triggered"),
                       F.lit(0).alias("trigger_count"), "created_at", F.col("created_at").alias("updated_at"))
     _write(rules.unionByName(rows), out, "alerts")

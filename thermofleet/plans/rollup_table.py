@@ -18,11 +18,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from thermofleet.functions import cents_sum, mean_of
+from thermofleet.session import path_exists
 
 KEY = ["device_id", "bucket_start"]
 
 
-def _partials(readings: DataFrame) -> DataFrame:
+def hourly_partials(readings: DataFrame) -> DataFrame:
+    """Mergeable sums and extremes per device and UTC hour."""
     return (readings.groupBy("device_id", F.date_trunc("hour", "recorded_at").alias("bucket_start"))
             .agg(F.count(F.lit(1)).alias("reading_count"),
                  cents_sum("temperature").alias("t_cents"), F.count("temperature").alias("t_n"),
@@ -43,10 +45,16 @@ def _combine(parts: DataFrame) -> DataFrame:
 
 def _high_water(spark: SparkSession, table_path: str):
     """The largest reading id merged so far, from the committed partials themselves."""
-    try:
-        return spark.read.parquet(os.path.join(table_path, "partials")).agg(F.max("max_id")).first()[0]
-    except Exception:  # an empty table
-        return None
+    parts = os.path.join(table_path, "partials")
+    return spark.read.parquet(parts).agg(F.max("max_id")).first()[0] if path_exists(spark, parts) else None
+
+
+def merged_hours(parts: DataFrame) -> DataFrame:
+    """Partials merged to one row per device and hour, with exact means."""
+    return _combine(parts).select(
+        "device_id", "bucket_start", "reading_count",
+        mean_of("t_cents", "t_n").alias("avg_temperature"), "min_temperature", "max_temperature",
+        mean_of("h_cents", "h_n").alias("avg_humidity"), "min_humidity", "max_humidity")
 
 
 def merge_hourly_rollup(spark: SparkSession, readings: DataFrame, table_path: str) -> int:
@@ -62,7 +70,7 @@ def merge_hourly_rollup(spark: SparkSession, readings: DataFrame, table_path: st
     summary = new.agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("max_id")).first()
     if not summary["n"]:
         return 0
-    partial = _partials(new).withColumn("max_id", F.lit(int(summary["max_id"])))
+    partial = hourly_partials(new).withColumn("max_id", F.lit(int(summary["max_id"])))
     partial.write.mode("append").partitionBy("bucket_date").parquet(parts_path)
     spark.createDataFrame([(int(summary["max_id"]), int(summary["n"]))], "max_id bigint, rows bigint") \
         .write.mode("append").parquet(os.path.join(table_path, "_ledger"))
@@ -78,10 +86,7 @@ def read_hourly_rollup(spark: SparkSession, table_path: str, dates=None) -> Data
     t = spark.read.parquet(os.path.join(table_path, "partials")).drop("max_id")
     if dates is not None:
         t = t.filter(F.col("bucket_date").isin(list(dates)))
-    t = _combine(t)
-    return t.select("device_id", "bucket_start", "reading_count",
-                    mean_of("t_cents", "t_n").alias("avg_temperature"), "min_temperature", "max_temperature",
-                    mean_of("h_cents", "h_n").alias("avg_humidity"), "min_humidity", "max_humidity")
+    return merged_hours(t)
 
 
 def compact_hourly_rollup(spark: SparkSession, table_path: str, new_path: str) -> None:

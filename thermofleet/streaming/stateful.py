@@ -42,8 +42,8 @@ def _cooldown_state(cooldown_us: int):
     def fn(key, batches, state):
         pdf = pd.concat(list(batches))
         pdf["_blocked"] = pdf["_h"].notna()
-        pdf = (pdf.sort_values(["_t", "reading_id", "_blocked"])
-               .drop_duplicates(["reading_id"], keep="last").sort_values(["_t", "reading_id"]))
+        pdf = (pdf.sort_values(["_t", "reading_id", "_blocked"], ignore_index=True)
+               .drop_duplicates(["reading_id"], keep="last").sort_values(["_t", "reading_id"], ignore_index=True))
         last = state.get[0] if state.exists else None
         fire = np.zeros(len(pdf), dtype=bool)
         t = pdf["_t"].to_numpy()
@@ -119,7 +119,7 @@ def _rate_state(limit: int, window_us: int, window_s: int):
         if state.hasTimedOut:
             state.remove()
             return
-        pdf = pd.concat(list(batches)).sort_values(["_t", "request_id"])
+        pdf = pd.concat(list(batches)).sort_values(["_t", "request_id"], ignore_index=True)
         window = collections.deque(state.get[0]) if state.exists else collections.deque()
         t = pdf["_t"].to_numpy()
         admitted = np.zeros(len(pdf), dtype=bool)
@@ -160,7 +160,7 @@ def rate_limit_stream(requests: DataFrame, limit: int = 100, window_s: int = 60,
 
 def _lockout_state(max_attempts: int, lock_us: int):
     def fn(key, batches, state):
-        pdf = pd.concat(list(batches)).sort_values(["_t", "attempt_id"])
+        pdf = pd.concat(list(batches)).sort_values(["_t", "attempt_id"], ignore_index=True)
         f, lock = state.get if state.exists else (0, -1)
         rows = []
         for att, uid, at, t, ok in zip(pdf["attempt_id"], pdf["user_id"], pdf["attempted_at"], pdf["_t"],
