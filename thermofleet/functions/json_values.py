@@ -18,8 +18,13 @@ EPOCH_RANGE = (-62135596800, 253402300799)
 
 
 def parse_body(text: Column) -> Column:
-    """The JSON text as a VARIANT, or null when it is not valid JSON."""
-    return F.try_parse_json(text)
+    """The JSON text as a VARIANT, or null when it is not valid JSON as a whole.
+
+    The parser ignores what follows a value. So the text is parsed as the first of two list
+    elements: anything after its value breaks the list, or changes its length.
+    """
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))), "$", "array<variant>")
+    return F.element_at(F.transform(F.array(listed), lambda found: F.when(F.size(found) == 2, F.get(found, F.lit(0)))), 1)
 
 
 def is_object_with_keys(text: Column) -> Column:

@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
-from thermofleet.functions import measure_for
+from thermofleet.functions import measure_for, seconds_between
 from thermofleet.operators.sequential import gap_segments, key_changes, sorted_fold
 
 HIGH_TYPES = ("temperature_high", "humidity_high")
@@ -85,6 +85,12 @@ def fire_alerts(breaches: DataFrame, history: DataFrame, cooldown_s: int = 600)
     """
     b = breaches.select("alert_id", "reading_id", "device_id", F.col("received_at").alias("triggered_at"),
                         "value", F.col("threshold_value").alias("threshold"), F.lit(1).alias("_kind"))
+    if cooldown_s > 0:
+        # of breaches at one time only the first can fire, so a busy rule's fold is bounded by time
+        first = F.min(F.struct("reading_id", "device_id", "value", "threshold")).alias("_first")
+        b = (b.groupBy("alert_id", "triggered_at").agg(first)
+             .select("alert_id", "_first.reading_id", "_first.device_id", "triggered_at", "_first.value", "_first.threshold",
+                     F.lit(1).alias("_kind")))
     seeds = (history.select("alert_id", "triggered_at")
              .select("alert_id", F.lit(0).cast("bigint").alias("reading_id"),  # a null would turn ids into floats
                      F.lit(0).cast("bigint").alias("device_id"), "triggered_at",
@@ -96,6 +102,13 @@ def fire_alerts(breaches: DataFrame, history: DataFrame, cooldown_s: int = 600)
                        _cooldown_kernel(cooldown_s * 1_000_000), FIRED_SCHEMA)
 
 
+def as_history(fired: DataFrame) -> DataFrame:
+    """Firings with the columns that stored alert history has beside theirs."""
+    return (fired.withColumn("id", F.xxhash64("alert_id", "reading_id").bitwiseAND(F.lit((1 << 63) - 1)))
+            .withColumn("acknowledged_at", F.lit(None).cast("timestamp"))
+            .withColumn("acknowledged_by", F.lit(None).cast("bigint")))
+
+
 def refresh_rule_counters(rules: DataFrame, fired: DataFrame) -> DataFrame:
     """Rules' trigger counts and last trigger times after new firings (null count as 0)."""
     per_rule = fired.groupBy("alert_id").agg(F.count(F.lit(1)).alias("_n"),
@@ -204,49 +217,74 @@ def active_rules(rules: DataFrame) -> DataFrame:
                     "threshold_value", "hysteresis", "last_triggered", "trigger_count"))
 
 
-def _checked_actions(history: DataFrame, actions: DataFrame, users: DataFrame) -> DataFrame:
+def _admin_actions(actions: DataFrame, users: DataFrame) -> DataFrame:
+    """Actions with their plain verb, and whether an active admin took them."""
     admins = users.filter((F.col("role") == "admin") & F.col("is_active")).select(
         F.col("id").alias("actor_id"), F.lit(True).alias("_admin"))
-    known = history.select(F.col("id").alias("history_id"), F.lit(True).alias("_known"))
-    verb = F.lower(F.trim(F.col("action")))
-    acts = actions.withColumn("_verb", verb).join(admins, "actor_id", "left").join(known, "history_id", "left")
-    reason = (F.when(~F.col("_verb").isin("acknowledge", "resolve"), "unknown_action")
-              .when(F.col("_admin").isNull(), "not_admin")
-              .when(F.col("_known").isNull(), "unknown_alert"))
-    return acts.withColumn("reason", reason)
+    return actions.withColumn("_verb", F.lower(F.trim(F.col("action")))).join(admins, "actor_id", "left")
+
+
+VERBS = ("acknowledge", "resolve")
 
 
 def rejected_alert_actions(history: DataFrame, actions: DataFrame, users: DataFrame) -> DataFrame:
     """Actions that change nothing because of their verb, actor or target, with a reason."""
-    return (_checked_actions(history, actions, users).filter(F.col("reason").isNotNull())
-            .select("action_id", "history_id", "actor_id", "reason"))
+    known = history.select(F.col("id").alias("history_id"), F.lit(True).alias("_known"))
+    reason = (F.when(~F.col("_verb").isin(*VERBS), "unknown_action")
+              .when(F.col("_admin").isNull(), "not_admin")
+              .when(F.col("_known").isNull(), "unknown_alert"))
+    return (_admin_actions(actions, users).join(known, "history_id", "left").withColumn("reason", reason)
+            .filter(F.col("reason").isNotNull()).select("action_id", "history_id", "actor_id", "reason"))
 
 
-def apply_alert_actions(history: DataFrame, actions: DataFrame, users: DataFrame) -> DataFrame:
-    """Alert history after admins' acknowledge and resolve actions; status only moves forward.
+def _with_effective_actions(history: DataFrame, actions: DataFrame, users: DataFrame) -> DataFrame:
+    """Alert history with ``_ack`` and ``_res``, the actions that changed each alert's status.
 
     With actions in (acted_at, action_id) order, an acknowledgement applies only while
     the alert is still ``active``: that is the first acknowledgement, if it precedes
     every resolve. Any resolve closes an open alert. So per alert only the first valid
     acknowledgement and the first valid resolve matter: two ``min`` aggregates.
     """
-    valid = _checked_actions(history, actions, users).filter(F.col("reason").isNull())
+    valid = _admin_actions(actions, users).filter(F.col("_verb").isin(*VERBS) & F.col("_admin").isNotNull())
     order = F.struct("acted_at", "action_id", "actor_id")
-    per_alert = valid.groupBy("history_id").agg(
+    per_alert = valid.groupBy(F.col("history_id").alias("id")).agg(
         F.min(F.when(F.col("_verb") == "acknowledge", order)).alias("_ack"),
         F.min(F.when(F.col("_verb") == "resolve", order)).alias("_res"))
-    h = history.join(per_alert.withColumnRenamed("history_id", "id"), "id", "left")
-    ack_applies = ((F.col("status") == "active") & F.col("_ack").isNotNull()
-                   & (F.col("_res").isNull() | (F.col("_ack") < F.col("_res"))))
-    resolves = F.col("status").isin("active", "acknowledged") & F.col("_res").isNotNull()
-    status = F.when(resolves, "resolved").when(ack_applies, "acknowledged").otherwise(F.col("status"))
+    ack_applies = (F.col("status") == "active") & (F.col("_res").isNull() | (F.col("_ack") < F.col("_res")))
+    resolves = F.col("status").isin("active", "acknowledged")
+    return (history.join(per_alert, "id", "left")
+            .select(*history.columns, F.when(ack_applies, F.col("_ack")).alias("_ack"),
+                    F.when(resolves, F.col("_res")).alias("_res")))
+
+
+def apply_alert_actions(history: DataFrame, actions: DataFrame, users: DataFrame) -> DataFrame:
+    """Alert history after admins' acknowledge and resolve actions; status only moves forward."""
+    h = _with_effective_actions(history, actions, users)
+    status = (F.when(F.col("_res").isNotNull(), "resolved").when(F.col("_ack").isNotNull(), "acknowledged")
+              .otherwise(F.col("status")))
     return h.select("id", "alert_id", "device_id", "triggered_at", status.alias("status"),
-                    F.when(ack_applies, F.col("_ack.acted_at")).otherwise(F.col("acknowledged_at"))
-                    .alias("acknowledged_at"),
-                    F.when(ack_applies, F.col("_ack.actor_id")).otherwise(F.col("acknowledged_by"))
+                    F.coalesce("_ack.acted_at", "acknowledged_at").alias("acknowledged_at"),
+                    F.when(F.col("_ack").isNotNull(), F.col("_ack.actor_id")).otherwise(F.col("acknowledged_by"))
                     .alias("acknowledged_by"))
 
 
+def resolution_times(history: DataFrame, actions: DataFrame, users: DataFrame) -> DataFrame:
+    """Per rule and admin: the alerts they acknowledged and resolved, and the mean and longest wait.
+
+    Waits run from the firing to the action, in seconds, and count only actions that
+    changed the alert's status; an action dated before the firing has a negative wait.
+    """
+    h = _with_effective_actions(history, actions, users)
+    wait = lambda taken: F.when(F.col(taken).isNotNull(), seconds_between(f"{taken}.acted_at", "triggered_at"))
+    none = F.lit(None).cast("bigint")
+    taken = F.array(F.struct(F.col("_ack.actor_id").alias("admin_id"), wait("_ack").alias("ack_s"), none.alias("resolve_s")),
+                    F.struct(F.col("_res.actor_id").alias("admin_id"), none.alias("ack_s"), wait("_res").alias("resolve_s")))
+    return (h.select("alert_id", F.inline(taken)).filter("admin_id IS NOT NULL").groupBy("alert_id", "admin_id")
+            .agg(F.count("ack_s").alias("acknowledged"), F.avg("ack_s").alias("avg_ack_s"), F.max("ack_s").alias("max_ack_s"),
+                 F.count("resolve_s").alias("resolved"), F.avg("resolve_s").alias("avg_resolve_s"),
+                 F.max("resolve_s").alias("max_resolve_s")))
+
+
 RULE_DECISION_SCHEMA = "change_id bigint, reason string"
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, functions as F
 from thermofleet.functions import (
     as_instant, cents_sum, exact_mean, local_time, mean_of, sensor_error, with_date_bounds,
 )
+from thermofleet.operators.availability import offline_per_month
 
 _BUCKET_FORMATS = {"minute": "yyyy-MM-dd HH:mm", "hour": "yyyy-MM-dd HH:00"}
 
@@ -267,3 +268,29 @@ def time_range(df: DataFrame, as_of, start=None, end=None, period: str | None =
     if column == "recorded_at":
         df = with_date_bounds(df, lo, hi)
     return df.filter(F.col(column).between(lo, hi))
+
+
+def monthly_device_report(devices: DataFrame, readings: DataFrame, history: DataFrame, as_of, months: list[str],
+                          tz: str = "UTC") -> DataFrame:
+    """Per device and local month: climate without sensor errors, alerts fired and seconds offline.
+
+    ``months`` are first days (``yyyy-MM-01``) of consecutive months in ``tz``. Every device has
+    a row for each. Errors are counted, and left out of all other figures.
+    """
+    first, last = F.lit(months[0]).cast("date"), F.lit(months[-1]).cast("date")
+    month = lambda ts: F.trunc(local_time(ts, tz), "month")
+    failed = F.coalesce(sensor_error(), F.lit(False))
+    good = [F.when(~failed, F.col(c)).alias(c) for c in ("temperature", "humidity")]
+    climate = (readings.select("device_id", month("recorded_at").alias("month"), failed.alias("_failed"), *good)
+               .filter(F.col("month").between(first, last)).groupBy("device_id", "month")
+               .agg(F.count_if(~F.col("_failed")).alias("readings"), F.count_if("_failed").alias("sensor_errors"), *_measure_aggs()))
+    fired = (history.select("device_id", month("triggered_at").alias("month")).filter(F.col("month").between(first, last))
+             .groupBy("device_id", "month").agg(F.count(F.lit(1)).alias("alerts_fired")))
+    grid = devices.select(F.col("id").alias("device_id"), F.explode(F.array(*[F.lit(m).cast("date") for m in months])).alias("month"),
+                          "device_name", "location")
+    key = ["device_id", "month"]
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("readings", "sensor_errors", "alerts_fired")]
+    return (grid.join(climate, key, "left").join(fired, key, "left")
+            .join(offline_per_month(readings, as_of, months, tz), key, "left")
+            .select(*key, "device_name", "location", *counts[:2], "avg_temperature", "min_temperature", "max_temperature",
+                    "avg_humidity", "min_humidity", "max_humidity", counts[2], "offline_s"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from thermofleet.operators import (
-    access, alerts, availability, fleet, ingest, logs, quality, registry, retention, rollups,
+    access, alerts, availability, fleet, ingest, intake, logs, quality, registry, retention, rollups,
 )
 from thermofleet.session import configure
 from thermofleet.sources import read_table as _read_table
@@ -275,7 +275,7 @@ def search_app_logs(spark: SparkSession, location: str) -> DataFrame:
 
 def write_app_logs(spark: SparkSession, location: str) -> DataFrame:
     """Formatted INFO-and-above lines with their local-day period (the rows a daily log
-    writer stores; see :func:`thermofleet.plans.logs.write_daily_logs`)."""
+    writer stores; see :func:`thermofleet.plans.jobs.write_daily_logs`)."""
     return logs.format_logs(parse_app_logs(spark, location), "INFO", LOCAL_TZ)
 
 
@@ -335,7 +335,7 @@ def duplicate_readings_report(spark: SparkSession, location: str) -> DataFrame:
 
 def apply_retention(spark: SparkSession, location: str) -> DataFrame:
     """Counts of the daily cleanup at AS_OF with the 730-day retention (nothing written;
-    see :func:`thermofleet.plans.maintenance.run_retention` for the job that rewrites)."""
+    see :func:`thermofleet.plans.jobs.run_retention` for the job that rewrites)."""
     return retention.retention_summary(*_t(spark, location, "sensor_readings", "alert_history"), AS_OF, 730)
 
 
@@ -393,3 +393,41 @@ def device_health_daily(spark: SparkSession, location: str) -> DataFrame:
 def alert_ack_latency(spark: SparkSession, location: str) -> DataFrame:
     """Per device: how quickly fired alerts were acknowledged."""
     return alerts.acknowledgement_latency(read_table(spark, location, "alert_history"))
+
+
+def alert_resolution_times(spark: SparkSession, location: str) -> DataFrame:
+    """Per alert rule and admin: how long alerts waited for acknowledgement and resolution."""
+    return alerts.resolution_times(*_t(spark, location, "alert_history", "alert_actions", "users"))
+
+
+def expire_logs_by_age(spark: SparkSession, location: str) -> DataFrame:
+    """Log files with the newest entry over 30 days before AS_OF, and those that stay."""
+    return logs.expire_logs_by_age(read_table(spark, location, "log_lines"), parse_app_logs(spark, location), AS_OF, 30)
+
+
+def load_audit_logs(spark: SparkSession, location: str) -> DataFrame:
+    """Audit events found in the application logs that fit the audit table."""
+    events = logs.audit_events(parse_app_logs(spark, location), read_table(spark, location, "users"))
+    return events.filter("reason IS NULL").drop("reason")
+
+
+def outage_data_recovery(spark: SparkSession, location: str) -> DataFrame:
+    """Per closed outage: one-minute samples delivered afterwards, and those lost."""
+    return availability.outage_recovery(read_table(spark, location, "sensor_readings"), AS_OF, 300, 60)
+
+
+def monthly_device_report(spark: SparkSession, location: str) -> DataFrame:
+    """Every device in the first three months of 2026, in the deployment zone."""
+    return rollups.monthly_device_report(*_t(spark, location, "devices", "sensor_readings", "alert_history"), AS_OF,
+                                         ["2026-01-01", "2026-02-01", "2026-03-01"], LOCAL_TZ)
+
+
+def restore_boot_clock_times(spark: SparkSession, location: str) -> DataFrame:
+    """Readings sent with seconds since boot, with their real times."""
+    return ingest.restore_boot_times(_outcomes(spark, location)[3]).select(
+        "request_id", "pos", "device_id", "uptime_s", "restored_at", "temperature", "humidity")
+
+
+def intake_all_requests(spark: SparkSession, location: str) -> DataFrame:
+    """What became of every request: refusals by address, rate, token and body, and readings stored."""
+    return intake.account_for_requests(*_t(spark, location, "requests", "devices", "sensor_readings"))

@@ -23,19 +23,37 @@ from thermofleet.session import path_exists
 KEY = ["device_id", "bucket_start"]
 
 
-def hourly_partials(readings: DataFrame) -> DataFrame:
-    """Mergeable sums and extremes per device and UTC hour."""
-    return (readings.groupBy("device_id", F.date_trunc("hour", "recorded_at").alias("bucket_start"))
+def _partials(readings: DataFrame, unit: str) -> DataFrame:
+    """Mergeable sums and extremes per device and UTC minute or hour."""
+    return (readings.groupBy("device_id", F.date_trunc(unit, "recorded_at").alias("bucket_start"))
             .agg(F.count(F.lit(1)).alias("reading_count"),
                  cents_sum("temperature").alias("t_cents"), F.count("temperature").alias("t_n"),
                  F.min("temperature").alias("min_temperature"), F.max("temperature").alias("max_temperature"),
                  cents_sum("humidity").alias("h_cents"), F.count("humidity").alias("h_n"),
-                 F.min("humidity").alias("min_humidity"), F.max("humidity").alias("max_humidity"))
-            .withColumn("bucket_date", F.to_date("bucket_start")))
+                 F.min("humidity").alias("min_humidity"), F.max("humidity").alias("max_humidity")))
+
+
+def hourly_partials(readings: DataFrame) -> DataFrame:
+    """Mergeable sums and extremes per device and UTC hour."""
+    return _partials(readings, "hour").withColumn("bucket_date", F.to_date("bucket_start"))
+
 
+def chart_partials(readings: DataFrame, day_zone: str) -> DataFrame:
+    """Mergeable sums and extremes per device, ``interval_unit`` and bucket.
 
-def _combine(parts: DataFrame) -> DataFrame:
-    return (parts.groupBy(*KEY, "bucket_date")
+    Hours and days (which break at midnight in ``day_zone``) are summed from the minutes.
+    """
+    day = F.to_utc_timestamp(F.date_trunc("day", F.from_utc_timestamp("bucket_start", day_zone)), day_zone)
+    buckets = {"minute": F.col("bucket_start"), "hour": F.date_trunc("hour", "bucket_start"), "day": day}
+    spread = F.inline(F.array(*[F.struct(F.lit(u).alias("interval_unit"), b.alias("_start")) for u, b in buckets.items()]))
+    minutes = _partials(readings, "minute")
+    rest = [c for c in minutes.columns if c != "bucket_start"]
+    return _combine(minutes.select(*rest, spread).withColumnRenamed("_start", "bucket_start"),
+                    ["device_id", "interval_unit", "bucket_start"])
+
+
+def _combine(parts: DataFrame, keys: list[str]) -> DataFrame:
+    return (parts.groupBy(*keys)
             .agg(F.sum("reading_count").alias("reading_count"), F.sum("t_cents").alias("t_cents"),
                  F.sum("t_n").alias("t_n"), F.min("min_temperature").alias("min_temperature"),
                  F.max("max_temperature").alias("max_temperature"), F.sum("h_cents").alias("h_cents"),
@@ -49,12 +67,16 @@ def _high_water(spark: SparkSession, table_path: str):
     return spark.read.parquet(parts).agg(F.max("max_id")).first()[0] if path_exists(spark, parts) else None
 
 
+def merged_buckets(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """Partials merged to one row per bucket, with exact means."""
+    return _combine(parts, keys).select(
+        *keys, "reading_count", mean_of("t_cents", "t_n").alias("avg_temperature"), "min_temperature", "max_temperature",
+        mean_of("h_cents", "h_n").alias("avg_humidity"), "min_humidity", "max_humidity")
+
+
 def merged_hours(parts: DataFrame) -> DataFrame:
     """Partials merged to one row per device and hour, with exact means."""
-    return _combine(parts).select(
-        "device_id", "bucket_start", "reading_count",
-        mean_of("t_cents", "t_n").alias("avg_temperature"), "min_temperature", "max_temperature",
-        mean_of("h_cents", "h_n").alias("avg_humidity"), "min_humidity", "max_humidity")
+    return merged_buckets(parts, KEY)
 
 
 def merge_hourly_rollup(spark: SparkSession, readings: DataFrame, table_path: str) -> int:
@@ -78,7 +100,7 @@ def merge_hourly_rollup(spark: SparkSession, readings: DataFrame, table_path: st
 
 
 def _merged(spark: SparkSession, table_path: str) -> DataFrame:
-    return _combine(spark.read.parquet(os.path.join(table_path, "partials")).drop("max_id"))
+    return _combine(spark.read.parquet(os.path.join(table_path, "partials")).drop("max_id"), [*KEY, "bucket_date"])
 
 
 def read_hourly_rollup(spark: SparkSession, table_path: str, dates=None) -> DataFrame:
