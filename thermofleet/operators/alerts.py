@@ -409,3 +409,55 @@ def acknowledgement_latency(history: DataFrame) -> DataFrame:
     return (acked.groupBy("device_id")
             .agg(F.count(F.lit(1)).alias("acknowledged"), F.avg(wait.cast("double")).alias("avg_seconds"),
                  F.max(wait).alias("max_seconds")))
+
+
+_ALWAYS = "0001-01-01 00:00:00"
+
+
+def rule_versions(rules: DataFrame, changes: DataFrame, devices: DataFrame, users: DataFrame, max_rules: int = 10) -> DataFrame:
+    """Every state that an alert rule was in, with the time ``[since, until)`` it held.
+
+    Stored rules start when they were created, rules added by a change at its time; each
+    accepted change ends one state and, unless it deletes the rule, starts the next. ``rule``
+    numbers stored rules (even) and added ones (odd) without a clash. Times are whole seconds:
+    a change already holds for everything in its second.
+    """
+    decisions = rule_change_decisions(rules, changes, devices, users, max_rules)
+    done = (changes.join(decisions.filter(F.col("reason").isNull()), "change_id", "left_semi")
+            .withColumn("op", F.lower(F.trim("op"))).withColumn("alert_type", F.lower("alert_type")))
+    fields = ["alert_type", "threshold_value", "hysteresis", "status"]
+    none = F.lit(None).cast("bigint")
+    added = F.col("op") == "create"
+    stored = rules.select((2 * F.col("id")).alias("rule"), F.lit(0).alias("_nth"), none.alias("change_id"), "device_id", *fields,
+                          F.coalesce("created_at", F.lit(_ALWAYS).cast("timestamp")).alias("_at"), F.lit(False).alias("_gone"))
+    changed = done.select(
+        F.when(added, 2 * F.col("change_id") + 1).otherwise(2 * F.col("rule_id")).alias("rule"), F.lit(1).alias("_nth"), "change_id",
+        F.when(added, F.col("device_id")).alias("device_id"), "alert_type", "threshold_value",
+        F.coalesce("hysteresis", F.when(added, F.lit(2).cast("decimal(5,2)"))).alias("hysteresis"),
+        F.coalesce("status", F.when(added, F.lit("active"))).alias("status"),
+        F.col("changed_at").alias("_at"), (F.col("op") == "delete").alias("_gone"))
+    order = Window.partitionBy("rule").orderBy("_nth", "_at", "change_id")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    states = stored.unionByName(changed).select(
+        "rule", "_nth", "change_id", "_gone", *[F.last(c, ignorenulls=True).over(so_far).alias(c) for c in ("device_id", *fields)],
+        F.date_trunc("second", F.greatest("_at", F.first("_at").over(so_far))).alias("since"), "_at")
+    return (states.withColumn("until", F.lead("since").over(order)).filter(~F.col("_gone"))
+            .select("rule", "device_id", *fields, "since", "until"))
+
+
+def point_in_time_alerts(readings: DataFrame, versions: DataFrame, history: DataFrame, cooldown_s: int = 600) -> DataFrame:
+    """The alerts that live readings would have fired under the rules of their time.
+
+    ``versions`` come from :func:`rule_versions`. A rule's cooldown runs on across its changes
+    and counts its stored firings. Firings of an added rule name the change that added it
+    (``created_by_change``) instead of an ``alert_id``.
+    """
+    named = versions.withColumn("id", F.struct("rule", "since", "until"))
+    held = (F.col("received_at") >= F.col("alert_id.since")) & (
+        F.col("alert_id.until").isNull() | (F.col("received_at") < F.col("alert_id.until")))
+    breaches = live_breaches(rule_breaches(readings, named)).filter(held).withColumn("alert_id", F.col("alert_id.rule"))
+    fired = fire_alerts(breaches, history.withColumn("alert_id", 2 * F.col("alert_id")), cooldown_s)
+    added = F.pmod("alert_id", F.lit(2)) == 1
+    return fired.select("reading_id", F.when(~added, F.shiftright("alert_id", 1)).alias("alert_id"),
+                        F.when(added, F.shiftright("alert_id", 1)).alias("created_by_change"),
+                        "device_id", "triggered_at", "value", "threshold")

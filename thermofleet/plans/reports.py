@@ -431,3 +431,10 @@ def restore_boot_clock_times(spark: SparkSession, location: str) -> DataFrame:
 def intake_all_requests(spark: SparkSession, location: str) -> DataFrame:
     """What became of every request: refusals by address, rate, token and body, and readings stored."""
     return intake.account_for_requests(*_t(spark, location, "requests", "devices", "sensor_readings"))
+
+
+def point_in_time_alerts(spark: SparkSession, location: str) -> DataFrame:
+    """Alerts that live readings would have fired under the rules in force at their time."""
+    readings, rules, history, changes, devices, users = _t(
+        spark, location, "sensor_readings", "alerts", "alert_history", "rule_changes", "devices", "users")
+    return alerts.point_in_time_alerts(readings, alerts.rule_versions(rules, changes, devices, users), history, 600)
