@@ -84,7 +84,9 @@ def _alike(a: Column, b: Column, similarity: float) -> Column:
     most = F.floor(longer * (1 - similarity)).cast("int")
     words = [F.array_distinct(F.split(x, " ")) for x in (a, b)]
     shared = F.size(F.array_intersect(*words)) >= similarity * F.greatest(*map(F.size, words))
-    return F.when(longer > LONG_LINE, shared).otherwise(F.call_function("levenshtein", a, b, most) >= 0)
+    # The distance costs length times bound, and most pairs lie far within it: try a narrow bound first.
+    within = lambda bound: F.call_function("levenshtein", a, b, bound) >= 0
+    return F.when(longer > LONG_LINE, shared).when(within(F.floor(most / 16).cast("int")), True).otherwise(within(most))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5) -> DataFrame:
