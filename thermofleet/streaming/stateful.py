@@ -121,7 +121,8 @@ def _rate_state(limit: int, window_us: int, window_s: int):
             return
         pdf = pd.concat(list(batches)).sort_values(["_t", "request_id"], ignore_index=True)
         window = collections.deque(state.get[0]) if state.exists else collections.deque()
-        t = pdf["_t"].to_numpy()
+        # A request older than the client's last admitted one is judged as if made at that one's time.
+        t = np.maximum(pdf["_t"].to_numpy(), window[-1] if window else np.iinfo(np.int64).min)
         admitted = np.zeros(len(pdf), dtype=bool)
         remaining = np.zeros(len(pdf), dtype=np.int32)
         for i in range(len(pdf)):
@@ -132,7 +133,7 @@ def _rate_state(limit: int, window_us: int, window_s: int):
                 admitted[i] = True
                 remaining[i] = limit - len(window)
         state.update((list(window),))
-        state.setTimeoutTimestamp(int(t.max() // 1000) + window_s * 1000)
+        state.setTimeoutTimestamp(max(int(t.max() // 1000), state.getCurrentWatermarkMs()) + window_s * 1000)
         out = pdf[["request_id", "client_key", "received_at"]].copy()
         out["admitted"] = admitted
         out["remaining"] = remaining
@@ -145,11 +146,18 @@ def _rate_state(limit: int, window_us: int, window_s: int):
 
 def rate_limit_stream(requests: DataFrame, limit: int = 100, window_s: int = 60,
                       lateness: str = "10 minutes") -> DataFrame:
-    """Sliding-window limiter over a request stream. State per client is at most the
-    admitted times of the last window; an event-time timeout evicts idle clients."""
-    df = (requests.withWatermark("received_at", lateness)
-          .select("request_id", "received_at", access.client_key().alias("client_key"),
-                  F.unix_micros("received_at").alias("_t")))
+    """Sliding-window limiter over a request stream: every request gets a label, however late.
+
+    State per client is at most the admitted times of the last window. Clients idle for the
+    window and ``lateness`` are evicted; a request that comes later still opens a new window.
+    """
+    df = requests.withWatermark("received_at", lateness)
+    # Spark drops rows that are late by the column marked as event time. Idle clients need the
+    # watermark, but no request may be dropped: the mark moves to a column that is never late.
+    never_late = F.lit("2200-01-01").cast("timestamp").alias("_event_time", metadata=df.schema["received_at"].metadata)
+    received = F.timestamp_micros(F.unix_micros("received_at")).alias("received_at")
+    df = df.select("request_id", received, access.client_key().alias("client_key"),
+                   F.unix_micros("received_at").alias("_t"), never_late)
     return df.groupBy("client_key").applyInPandasWithState(
         _rate_state(limit, window_s * 1_000_000, window_s), access.RATE_SCHEMA, "window array<long>", "append",
         GroupStateTimeout.EventTimeTimeout)
