@@ -142,6 +142,15 @@ def test_nearly_equal_lines(spark):
     assert {i + 1 for i in range(0, 80, 2) if (sketch[i] ^ sketch[i + 1]).bit_count() <= 2} <= removed
 
 
+def test_unrelated_line_between_near_copies(spark):
+    """Sketches 2 and 4 differ in two bits; 1 and 3 are far from both and sort before and between them."""
+    a = 1 << 16
+    frame = spark.createDataFrame([(1, 0xF0F), (2, a), (3, a + 0x3FFF), (4, a + (1 << 15) + 1)], "line_id long, sketch long")
+    met, pairs = lines._meetings(frame)
+    others = lines._other_meetings(met, pairs)
+    assert {tuple(r) for r in pairs.union(others).collect()} == {(4, 2)}
+
+
 def test_quality_measurements(docs, rows, empty):
     got = {r.doc_id: r for r in quality.ledger(docs).collect()}
     for i, text in rows:

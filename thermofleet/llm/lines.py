@@ -58,24 +58,45 @@ def sketch_lines(docs: DataFrame, least_words: int = 5) -> DataFrame:
     return summed.select("doc_id", "line_no", "line_id", sketch.alias("sketch"))
 
 
-def _meetings(lines: DataFrame) -> DataFrame:
-    """Pairs of different lines that agree in enough blocks: ``line_id`` and ``other``.
-
-    In each bucket, a line is paired with the one before it and with the first, in the order
-    of their sketches: enough to connect all, without all pairs.
-    """
+def _buckets(lines: DataFrame) -> DataFrame:
+    """``lines`` once for each choice of blocks, with the ``key`` of those blocks."""
     cuts = [round(BITS * i / BLOCKS) for i in range(BLOCKS + 1)]
     masks = [sum(((1 << cuts[b + 1]) - (1 << cuts[b])) for b in chosen) for chosen in combinations(range(BLOCKS), AGREEING)]
     keys = F.array(*[F.col("sketch").bitwiseAND(F.lit(m).cast("long")) + F.lit(i << BITS).cast("long") for i, m in enumerate(masks)])
+    return lines.select("line_id", "sketch", F.explode(keys).alias("key"))
+
+
+def _close(a: Column, b: Column) -> Column:
+    return F.bit_count(a.bitwiseXOR(b)) <= MOST_BITS
+
+
+def _meetings(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Lines that share a bucket with others, and first pairs of them: ``line_id`` and ``other``.
+
+    In each bucket, a line is paired with the one before it and with the first, in the order
+    of their sketches: mostly enough to connect a large group, without all pairs.
+    """
     order = Window.partitionBy("key").orderBy("sketch", "line_id")
     me = F.struct("line_id", "sketch")
-    met = (lines.select("line_id", "sketch", F.explode(keys).alias("key"))
-           .select("line_id", "sketch", F.lag(me).over(order).alias("before"), F.first(me).over(order).alias("first"))
-           .where("before is not null"))
-    near = F.filter(F.array("before", "first"), lambda o: (o["line_id"] != F.col("line_id")) & (
-        F.bit_count(o["sketch"].bitwiseXOR(F.col("sketch"))) <= MOST_BITS))
-    return (met.select("line_id", F.explode(near).alias("near"))
-            .select(F.greatest("line_id", "near.line_id").alias("line_id"), F.least("line_id", "near.line_id").alias("other")).distinct())
+    met = materialize(_buckets(lines).select("key", "line_id", "sketch", F.lag(me).over(order).alias("before"), F.first(me).over(order).alias("first"),
+                                             F.lead("line_id").over(order).alias("after")).where("before is not null or after is not null"))
+    near = F.filter(F.array("before", "first"), lambda o: (o["line_id"] != F.col("line_id")) & _close(o["sketch"], F.col("sketch")))
+    pairs = (met.select("line_id", F.explode(near).alias("near"))
+             .select(F.greatest("line_id", "near.line_id").alias("line_id"), F.least("line_id", "near.line_id").alias("other")).distinct())
+    return met.select("key", "line_id", "sketch"), pairs
+
+
+def _other_meetings(met: DataFrame, links: DataFrame) -> DataFrame:
+    """All pairs of lines with close sketches in one bucket that ``links`` don't connect yet."""
+    placed = met.join(_with_heads(connected_groups(links)), "line_id", "left").withColumn("head", F.coalesce("head", "line_id"))
+    mixed = placed.groupBy("key").agg(F.min("head").alias("low"), F.max("head").alias("high")).where("low < high").select("key")
+    placed = materialize(placed.join(mixed, "key"))
+    # Groups are paired first, so the lines of a large one are never paired among themselves.
+    groups = placed.select("key", "head").distinct()
+    apart = groups.join(groups.select("key", F.col("head").alias("other_head")), "key").where("head < other_head")
+    near = placed.select("key", F.col("head").alias("other_head"), F.col("line_id").alias("near"), F.col("sketch").alias("near_sketch"))
+    return (apart.join(placed, ["key", "head"]).join(near, ["key", "other_head"]).where(_close(F.col("sketch"), F.col("near_sketch")))
+            .select(F.greatest("line_id", "near").alias("line_id"), F.least("line_id", "near").alias("other")).distinct())
 
 
 def _alike(a: Column, b: Column, similarity: float) -> Column:
@@ -89,6 +110,15 @@ def _alike(a: Column, b: Column, similarity: float) -> Column:
     return F.when(longer > LONG_LINE, shared).when(within(F.floor(most / 16).cast("int")), True).otherwise(within(most))
 
 
+def _links(docs: DataFrame, distinct: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """Those of ``pairs`` whose texts reach ``similarity``."""
+    wanted = pairs.select("line_id").union(pairs.select("other")).distinct().join(distinct, "line_id")
+    texts = (docs.join(wanted.select("line_id", "first.doc_id", "first.line_no"), "doc_id")
+             .select("line_id", F.lower(F.get(F.split("text", "\n"), F.col("line_no"))).alias("line")))
+    return (pairs.join(texts, "line_id").join(texts.select(F.col("line_id").alias("other"), F.col("line").alias("other_line")), "other")
+            .where(_alike(F.col("line"), F.col("other_line"), similarity)).select("line_id", "other"))
+
+
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5) -> DataFrame:
     """Lines to remove: doc_id, ``line_no`` from 0.
 
@@ -98,12 +128,11 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     lines = materialize(sketch_lines(docs.where("doc_id is not null"), least_words))
     place = F.struct("doc_id", "line_no")
     distinct = materialize(lines.groupBy("line_id", "sketch").agg(F.min(place).alias("first"), F.count("*").alias("n")))
-    pairs = materialize(_meetings(distinct))
-    wanted = pairs.select("line_id").union(pairs.select("other")).distinct().join(distinct, "line_id")
-    texts = (docs.join(wanted.select("line_id", "first.doc_id", "first.line_no"), "doc_id")
-             .select("line_id", F.lower(F.get(F.split("text", "\n"), F.col("line_no"))).alias("line")))
-    links = (pairs.join(texts, "line_id").join(texts.select(F.col("line_id").alias("other"), F.col("line").alias("other_line")), "other")
-             .where(_alike(F.col("line"), F.col("other_line"), similarity)).select("line_id", "other"))
+    met, pairs = _meetings(distinct)
+    pairs = materialize(pairs)
+    links = materialize(_links(docs, distinct, pairs, similarity))
+    others = materialize(_other_meetings(met, links).join(pairs, ["line_id", "other"], "left_anti"))
+    links = links.union(_links(docs, distinct, others, similarity))
     groups = _with_heads(connected_groups(links))
     grouped = distinct.join(groups, "line_id", "left").withColumn("head", F.coalesce("head", "line_id"))
     kept = grouped.groupBy("head").agg(F.min("first").alias("kept"), F.sum("n").alias("n")).where("n > 1")
