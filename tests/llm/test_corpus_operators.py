@@ -151,6 +151,12 @@ def test_unrelated_line_between_near_copies(spark):
     assert {tuple(r) for r in pairs.union(others).collect()} == {(4, 2)}
 
 
+def test_short_lines_and_scripts_without_blanks(spark):
+    texts = ["Read more", "read more!", "yes", "yes", "今天天气很好我们去公园散步吧", "今天天气很好我们去公园散步吧", "}", "}", "Read mare"]
+    removed = {r.doc_id for r in lines.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert removed == {1, 5}
+
+
 def test_quality_measurements(docs, rows, empty):
     got = {r.doc_id: r for r in quality.ledger(docs).collect()}
     for i, text in rows:

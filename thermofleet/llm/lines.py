@@ -25,6 +25,12 @@ BLOCKS, AGREEING = 5, 3
 TELLING = 4
 #: Lines that meet by chance differ in half of the other bits.
 MOST_BITS = 4
+#: Scripts without blanks between words: each character counts as a word.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+#: Lines with fewer letters and digits stay: short answers, list marks, brackets.
+LEAST_LETTERS = 4
+#: Lines of fewer words are compared by edit distance only from this length on.
+LEAST_CHARS = 20
 #: Above this length, shared words stand in for the edit distance, whose cost is quadratic.
 LONG_LINE = 20_000
 
@@ -35,27 +41,33 @@ def _once(df: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def sketch_lines(docs: DataFrame, least_words: int = 5) -> DataFrame:
-    """Lines of ``least_words`` words or more: doc_id, line_no, line_id and SimHash ``sketch``.
+    """Lines of LEAST_LETTERS letters and digits or more: doc_id, line_no, line_id and SimHash ``sketch``.
+
+    The sketch is null for lines of fewer than ``least_words`` words and LEAST_CHARS characters.
 
     Words are runs of letters and digits in lower case, and ``line_id`` is their hash.
     """
     lines = docs.select("doc_id", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line_no", "line"))
-    words = F.filter(F.split(F.lower("line"), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    named = (_once(lines, "words", words).where(F.size("words") >= least_words)
-             .select("doc_id", "line_no", F.xxhash64("words").alias("line_id"), "words"))
+    foreign = (F.octet_length("line") > F.length("line")) & F.col("line").rlike(UNSPACED)
+    spaced = F.when(foreign, F.regexp_replace("line", f"({UNSPACED})", " $1 ")).otherwise(F.col("line"))
+    words = F.filter(F.split(F.lower(spaced), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    named = (_once(lines, "words", words)
+             .where((F.size("words") >= LEAST_LETTERS) | (F.length(F.array_join("words", "")) >= LEAST_LETTERS))
+             .select("doc_id", "line_no", F.xxhash64("words").alias("line_id"), "words",
+                     ((F.size("words") >= least_words) | (F.length("line") >= LEAST_CHARS)).alias("long")))
     # Short words are mostly those that every text has, and would make all sketches alike.
     telling = F.filter("words", lambda w: F.length(w) >= TELLING)
-    hashed = named.select("doc_id", "line_no", "line_id", F.explode(F.when(F.size(telling) > 0, telling).otherwise(F.col("words"))).alias("word"))
+    hashed = named.select("doc_id", "line_no", "line_id", "long", F.explode(F.when(F.size(telling) > 0, telling).otherwise(F.col("words"))).alias("word"))
     ones = F.lit(sum(1 << LANE * lane for lane in range(LANES))).cast("long")
-    hashed = hashed.select("doc_id", "line_no", "line_id", F.xxhash64("word").alias("h"))
-    summed = hashed.groupBy("doc_id", "line_no", "line_id").agg(
+    hashed = hashed.select("doc_id", "line_no", "line_id", "long", F.xxhash64("word").alias("h"))
+    summed = hashed.groupBy("doc_id", "line_no", "line_id", "long").agg(
         F.count("*").alias("n"), *[F.sum(F.shiftrightunsigned("h", j).bitwiseAND(ones)).alias(f"sum_{j}") for j in range(SUMS)])
     sketch = F.lit(0).cast("long")
     for j in range(SUMS):
         for lane in range(LANES):
             count = F.shiftright(f"sum_{j}", LANE * lane).bitwiseAND(F.lit((1 << LANE) - 1).cast("long"))
             sketch = sketch + F.when(2 * count > F.col("n"), F.lit(1 << (LANES * j + lane)).cast("long")).otherwise(F.lit(0).cast("long"))
-    return summed.select("doc_id", "line_no", "line_id", sketch.alias("sketch"))
+    return summed.select("doc_id", "line_no", "line_id", F.when(F.col("long"), sketch).alias("sketch"))
 
 
 def _buckets(lines: DataFrame) -> DataFrame:
@@ -127,8 +139,8 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     """
     lines = materialize(sketch_lines(docs.where("doc_id is not null"), least_words))
     place = F.struct("doc_id", "line_no")
-    distinct = materialize(lines.groupBy("line_id", "sketch").agg(F.min(place).alias("first"), F.count("*").alias("n")))
-    met, pairs = _meetings(distinct)
+    distinct = materialize(lines.groupBy("line_id").agg(F.max("sketch").alias("sketch"), F.min(place).alias("first"), F.count("*").alias("n")))
+    met, pairs = _meetings(distinct.where("sketch is not null"))
     pairs = materialize(pairs)
     links = materialize(_links(docs, distinct, pairs, similarity))
     others = materialize(_other_meetings(met, links).join(pairs, ["line_id", "other"], "left_anti"))
@@ -148,7 +160,8 @@ def _with_heads(groups: DataFrame) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5) -> DataFrame:
     """The documents, all columns, without repeated lines in ``text``; and ``n_removed``.
 
-    Lines of fewer than ``least_words`` words stay. Null texts stay null; rows with a null
+    Lines of fewer than ``least_words`` words and LEAST_CHARS characters go only if their words
+    are equal to another's, and those of fewer than LEAST_LETTERS letters and digits stay. Null texts stay null; rows with a null
     doc_id stay as they are, and rows that share a doc_id lose the same lines.
     """
     gone = (repeated_lines(docs.select("doc_id", "text"), similarity, least_words)
