@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from thermofleet.llm import bpe, contamination, extraction, lines, neighbours, passages, placement, quality, reputation, wavelet
+from thermofleet.llm import bpe, contamination, extraction, lines, neighbours, passages, placement, quality, reputation, wavelet, whitening
 from thermofleet.session import scratch_path
 
 #: Site rules in force: (verdict, host, path prefix).
@@ -86,3 +86,8 @@ def benchmark_overlaps(spark: SparkSession, location: str) -> DataFrame:
 def unrepeated_lines(spark: SparkSession, location: str) -> DataFrame:
     """Every document without lines that repeat, exactly or nearly, elsewhere."""
     return lines.remove_repeated_lines(_table(spark, location, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, location: str) -> DataFrame:
+    """Every embedding along the four main directions of the distinct ones."""
+    return whitening.whiten(_table(spark, location, "embeddings")).withColumn("deviation", F.col("deviation").cast("long"))
