@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from thermofleet.llm import bpe, contamination, extraction, lines, neighbours, passages, placement, quality, reputation, wavelet, whitening
+from thermofleet.llm import bpe, contamination, extraction, language, lines, neighbours, passages, placement, quality, reputation, resampling, wavelet, whitening
 from thermofleet.session import scratch_path
 
 #: Site rules in force: (verdict, host, path prefix).
@@ -91,3 +91,16 @@ def unrepeated_lines(spark: SparkSession, location: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, location: str) -> DataFrame:
     """Every embedding along the four main directions of the distinct ones."""
     return whitening.whiten(_table(spark, location, "embeddings")).withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def resampled_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's weight by likeness to the benchmark, and the rank of those drawn."""
+    return resampling.resample(_table(spark, location, "documents"), _table(spark, location, "benchmark"))
+
+
+def document_languages(spark: SparkSession, location: str) -> DataFrame:
+    """The language of every document; a quarter of them, by id, is never learned from."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = _table(spark, location, "documents").select("doc_id", held_out.alias("held_out"), "text", "lang")
+    network = language.learn(docs.where("not held_out").select("text", "lang"))
+    return language.identify(docs.drop("lang"), network)
