@@ -48,11 +48,11 @@ def chart_partials(readings: DataFrame, day_zone: str) -> DataFrame:
     spread = F.inline(F.array(*[F.struct(F.lit(u).alias("interval_unit"), b.alias("_start")) for u, b in buckets.items()]))
     minutes = _partials(readings, "minute")
     rest = [c for c in minutes.columns if c != "bucket_start"]
-    return _combine(minutes.select(*rest, spread).withColumnRenamed("_start", "bucket_start"),
+    return combine(minutes.select(*rest, spread).withColumnRenamed("_start", "bucket_start"),
                     ["device_id", "interval_unit", "bucket_start"])
 
 
-def _combine(parts: DataFrame, keys: list[str]) -> DataFrame:
+def combine(parts: DataFrame, keys: list[str]) -> DataFrame:
     return (parts.groupBy(*keys)
             .agg(F.sum("reading_count").alias("reading_count"), F.sum("t_cents").alias("t_cents"),
                  F.sum("t_n").alias("t_n"), F.min("min_temperature").alias("min_temperature"),
@@ -69,7 +69,7 @@ def _high_water(spark: SparkSession, table_path: str):
 
 def merged_buckets(parts: DataFrame, keys: list[str]) -> DataFrame:
     """Partials merged to one row per bucket, with exact means."""
-    return _combine(parts, keys).select(
+    return combine(parts, keys).select(
         *keys, "reading_count", mean_of("t_cents", "t_n").alias("avg_temperature"), "min_temperature", "max_temperature",
         mean_of("h_cents", "h_n").alias("avg_humidity"), "min_humidity", "max_humidity")
 
@@ -100,7 +100,7 @@ def merge_hourly_rollup(spark: SparkSession, readings: DataFrame, table_path: st
 
 
 def _merged(spark: SparkSession, table_path: str) -> DataFrame:
-    return _combine(spark.read.parquet(os.path.join(table_path, "partials")).drop("max_id"), [*KEY, "bucket_date"])
+    return combine(spark.read.parquet(os.path.join(table_path, "partials")).drop("max_id"), [*KEY, "bucket_date"])
 
 
 def read_hourly_rollup(spark: SparkSession, table_path: str, dates=None) -> DataFrame:
