@@ -1,24 +1,19 @@
 """A stored hourly rollup table kept current by merging runs of new readings.
 
-The table holds mergeable partial aggregates (count, exact hundredths sums, extremes)
-per device and UTC hour, partitioned by the hour's date. Each run of new readings is
-aggregated on its own and appended: only the date partitions it touches receive a new
-file, and no stored file is rewritten or deleted. Reading the table merges the partials
-of each (device, hour) exactly (sums add, extremes combine), so the result is the rollup
-over every reading merged so far. Readings arrive in id order, so a high-water mark of
-merged ids, stored with the partials, makes re-running a run a no-op.
-:func:`compact_hourly_rollup` writes a merged copy to a new location when the number of
-partials per hour grows.
+The table holds one row per device and UTC hour, split by the hour's date, with exact sums in
+hundredths, counts and extremes, so that later readings of an hour can be added to it. A run of
+new readings replaces the days it touches (:mod:`thermofleet.plans.day_table`); other days are
+neither read nor written. Readings arrive in id order, so the largest merged id, published with
+the table, makes re-running a run a no-op.
 """
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from thermofleet.functions import cents_sum, mean_of
-from thermofleet.session import path_exists
+from thermofleet.plans.day_table import live_days, read_days, replace_days
+from thermofleet.session import materialize
 
 KEY = ["device_id", "bucket_start"]
 
@@ -61,17 +56,15 @@ def combine(parts: DataFrame, keys: list[str]) -> DataFrame:
                  F.max("max_humidity").alias("max_humidity")))
 
 
-def _high_water(spark: SparkSession, table_path: str):
-    """The largest reading id merged so far, from the committed partials themselves."""
-    parts = os.path.join(table_path, "partials")
-    return spark.read.parquet(parts).agg(F.max("max_id")).first()[0] if path_exists(spark, parts) else None
+def means_of(keys: list[str]) -> list[Column | str]:
+    """The columns of a history row, with exact means from the sums."""
+    return [*keys, "reading_count", mean_of("t_cents", "t_n").alias("avg_temperature"), "min_temperature", "max_temperature",
+            mean_of("h_cents", "h_n").alias("avg_humidity"), "min_humidity", "max_humidity"]
 
 
 def merged_buckets(parts: DataFrame, keys: list[str]) -> DataFrame:
     """Partials merged to one row per bucket, with exact means."""
-    return combine(parts, keys).select(
-        *keys, "reading_count", mean_of("t_cents", "t_n").alias("avg_temperature"), "min_temperature", "max_temperature",
-        mean_of("h_cents", "h_n").alias("avg_humidity"), "min_humidity", "max_humidity")
+    return combine(parts, keys).select(*means_of(keys))
 
 
 def merged_hours(parts: DataFrame) -> DataFrame:
@@ -80,41 +73,26 @@ def merged_hours(parts: DataFrame) -> DataFrame:
 
 
 def merge_hourly_rollup(spark: SparkSession, readings: DataFrame, table_path: str) -> int:
-    """Merge a run of readings into the rollup table at ``table_path``; returns rows merged.
+    """Merge a run of readings into the rollup table at ``table_path``; returns readings merged.
 
-    Readings at or below the high-water id (kept in every partial row) were merged
-    before and are skipped; a run interrupted before its partials were committed is
-    merged in full when re-run. The ledger records each merge for auditing.
+    Readings up to the largest id merged so far are skipped. A run that stopped before its days
+    were published is merged in full when it is run again.
     """
-    hw = _high_water(spark, table_path)
-    parts_path = os.path.join(table_path, "partials")
-    new = readings if hw is None else readings.filter(F.col("id") > hw)
-    summary = new.agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("max_id")).first()
-    if not summary["n"]:
+    _, merged_id = live_days(spark, table_path)
+    new = readings if merged_id is None else readings.filter(F.col("id") > merged_id)
+    count, last = new.agg(F.count(F.lit(1)), F.max("id")).first()
+    if not count:
         return 0
-    partial = hourly_partials(new).withColumn("max_id", F.lit(int(summary["max_id"])))
-    partial.write.mode("append").partitionBy("bucket_date").parquet(parts_path)
-    spark.createDataFrame([(int(summary["max_id"]), int(summary["n"]))], "max_id bigint, rows bigint") \
-        .write.mode("append").parquet(os.path.join(table_path, "_ledger"))
-    return int(summary["n"])
-
-
-def _merged(spark: SparkSession, table_path: str) -> DataFrame:
-    return combine(spark.read.parquet(os.path.join(table_path, "partials")).drop("max_id"), [*KEY, "bucket_date"])
-
-
-def read_hourly_rollup(spark: SparkSession, table_path: str, dates=None) -> DataFrame:
-    """The rollup with exact means, one row per device and hour; ``dates`` prunes partitions."""
-    t = spark.read.parquet(os.path.join(table_path, "partials")).drop("max_id")
-    if dates is not None:
-        t = t.filter(F.col("bucket_date").isin(list(dates)))
-    return merged_hours(t)
-
-
-def compact_hourly_rollup(spark: SparkSession, table_path: str, new_path: str) -> None:
-    """Write the table with one partial per (device, hour) to a new location."""
-    merged = _merged(spark, table_path)
-    hw = spark.read.parquet(os.path.join(table_path, "_ledger")).agg(F.max("max_id")).first()[0]
-    merged.withColumn("max_id", F.lit(hw)).write.partitionBy("bucket_date") \
-        .parquet(os.path.join(new_path, "partials"))
-    spark.read.parquet(os.path.join(table_path, "_ledger")).write.parquet(os.path.join(new_path, "_ledger"))
+    hours = materialize(hourly_partials(new))
+    days = {day for day, in hours.select("bucket_date").distinct().collect()}
+    stored = read_days(spark, table_path, days)
+    if stored is not None:
+        hours = combine(hours.unionByName(stored), [*KEY, "bucket_date"])
+    replace_days(spark, table_path, hours, "bucket_date", days, mark=last)
+    return count
+
+
+def read_hourly_rollup(spark: SparkSession, table_path: str, dates=None) -> DataFrame | None:
+    """The rollup with exact means, one row per device and hour, of all or some ``dates``; None if there is none."""
+    hours = read_days(spark, table_path, dates)
+    return None if hours is None else hours.select(*means_of(KEY))
