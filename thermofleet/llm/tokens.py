@@ -52,20 +52,41 @@ def gather(lists: np.ndarray, starts: np.ndarray, picks: np.ndarray) -> tuple[np
     return lists[at], sizes
 
 
-def _encode_distinct(words: list[str], tokenizer, together: int = 2000) -> tuple[np.ndarray, np.ndarray]:
-    """Flat ids of distinct words, and where each word's ids start.
+#: Words that a worker keeps the ids of, and the longest of them: about 100 MB.
+KEPT_WORDS, KEPT_LENGTH = 500_000, 40
+
+
+def _encode_new(words: list[str], tokenizer, together: int = 2000) -> list[bytes]:
+    """The ids of each word, as little-endian 32-bit numbers.
 
     Words are encoded many at a time, parted by blanks; each id's place in that text tells
     which word it belongs to.
     """
-    found, counts = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
+    found = []
     groups = [words[i: i + together] for i in range(0, len(words), together)]
     for group, encoded in zip(groups, tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)):
         ends = np.cumsum([len(word) + 1 for word in group])
         places = np.fromiter((place for place, _ in encoded.offsets), np.int64, len(encoded))
-        found.append(np.array(encoded.ids, np.uint32))
-        counts.append(np.bincount(np.searchsorted(ends, places, "right"), minlength=len(group)))
-    return np.concatenate(found), np.cumsum(np.concatenate(counts))
+        upto = [0, *np.searchsorted(places, ends).tolist()]
+        ids = np.array(encoded.ids, "<u4").tobytes()
+        found += [ids[4 * i: 4 * j] for i, j in zip(upto[:-1], upto[1:])]
+    return found
+
+
+def _encode_distinct(words: list[str], tokenizer) -> tuple[np.ndarray, np.ndarray]:
+    """Flat ids of distinct words, and where each word's ids start.
+
+    Ids of words met before are taken from the worker's store. Frequent words are met early, so a full one stays as it is.
+    """
+    known = worker_cache().setdefault(("words", id(tokenizer)), {})
+    ids = list(map(known.get, words))
+    new = [i for i, found in enumerate(ids) if found is None]
+    for i, found in zip(new, _encode_new([words[i] for i in new], tokenizer)):
+        ids[i] = found
+        if len(words[i]) <= KEPT_LENGTH and len(known) < KEPT_WORDS:
+            known[words[i]] = found
+    sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+    return np.frombuffer(b"".join(ids), "<u4"), np.concatenate([[0], np.cumsum(sizes)])
 
 
 def encode_words(texts: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
