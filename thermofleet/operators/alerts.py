@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from thermofleet.functions import measure_for, seconds_between
 from thermofleet.operators.sequential import gap_segments, key_changes, sorted_fold
+from thermofleet.session import materialize
 
 HIGH_TYPES = ("temperature_high", "humidity_high")
 
@@ -229,7 +230,9 @@ VERBS = ("acknowledge", "resolve")
 
 def rejected_alert_actions(history: DataFrame, actions: DataFrame, users: DataFrame) -> DataFrame:
     """Actions that change nothing because of their verb, actor or target, with a reason."""
-    known = history.select(F.col("id").alias("history_id"), F.lit(True).alias("_known"))
+    # the few alerts that actions name are looked up before the join, so the history is not shuffled for them
+    named = actions.select(F.col("history_id").alias("id")).distinct()
+    known = history.select("id").join(named, "id", "left_semi").select(F.col("id").alias("history_id"), F.lit(True).alias("_known"))
     reason = (F.when(~F.col("_verb").isin(*VERBS), "unknown_action")
               .when(F.col("_admin").isNull(), "not_admin")
               .when(F.col("_known").isNull(), "unknown_alert"))
@@ -380,7 +383,8 @@ def apply_rule_changes(rules: DataFrame, history: DataFrame, changes: DataFrame,
     the lower-cased type, hysteresis 2.00 and status ``active`` unless given. Updates set
     each given field to its last accepted value.
     """
-    decisions = rule_change_decisions(rules, changes, devices, users, max_rules)
+    # decided once; rules, history and the caller all go by it
+    decisions = materialize(rule_change_decisions(rules, changes, devices, users, max_rules))
     ok = changes.join(decisions.filter(F.col("reason").isNull()), "change_id", "left_semi") \
         .withColumn("op", F.lower(F.trim("op")))
     base = rules.select(F.coalesce(F.max("id"), F.lit(0))).scalar()

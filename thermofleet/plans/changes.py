@@ -96,7 +96,6 @@ def run_rule_changes(spark: SparkSession, location: str, out: str, max_rules: in
     shared_dir(spark)
     rules_after, history_after, decisions = alerts.apply_rule_changes(rules, history, changes, devices, users,
                                                                       max_rules)
-    decisions = decisions.checkpoint()
     _write(decisions.filter(F.col("reason").isNotNull()), out, "rejected_rule_changes")
     _write(rules_after, out, "alerts")
     _write(history_after, out, "alert_history")

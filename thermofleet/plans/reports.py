@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from thermofleet.operators import (
     access, alerts, availability, fleet, ingest, intake, logs, quality, registry, retention, rollups,
 )
-from thermofleet.session import configure
+from thermofleet.session import configure, materialize
 from thermofleet.sources import read_table as _read_table
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -207,6 +207,13 @@ def _parsed(spark, location):
     return attributed, ingest.parse_single(attributed), ingest.parse_batch(attributed)
 
 
+def _decoded(spark, location):
+    """As :func:`_parsed`, stored: for reports that use these rows more than once."""
+    requests, devices = _t(spark, location, "requests", "devices")
+    attributed = materialize(ingest.attribute_requests(requests, devices))
+    return attributed, materialize(ingest.parse_single(attributed)), materialize(ingest.parse_batch(attributed))
+
+
 def attribute_requests(spark: SparkSession, location: str) -> DataFrame:
     attributed, _, _ = _parsed(spark, location)
     return attributed.select("request_id", "received_at", "device_id", "user_id", "token_prefix", "reason")
@@ -233,17 +240,18 @@ def dedup_batch_readings(spark: SparkSession, location: str) -> DataFrame:
 
 
 def sync_receipts(spark: SparkSession, location: str) -> DataFrame:
-    attributed, _, batches, outcomes = _outcomes(spark, location)
+    attributed, singles, batches = _decoded(spark, location)
+    outcomes = ingest.dedup_readings(ingest.accepted_readings(singles, batches), read_table(spark, location, "sensor_readings"))
     return ingest.sync_receipts(attributed, batches, outcomes)
 
 
 def refresh_last_seen(spark: SparkSession, location: str) -> DataFrame:
-    attributed, singles, batches = _parsed(spark, location)
+    attributed, singles, batches = _decoded(spark, location)
     return ingest.refresh_last_seen(read_table(spark, location, "devices"), attributed, singles, batches)
 
 
 def request_rejects_by_reason(spark: SparkSession, location: str) -> DataFrame:
-    return ingest.rejects_by_reason(*_parsed(spark, location))
+    return ingest.rejects_by_reason(*_decoded(spark, location))
 
 
 def ingest_single_readings(spark: SparkSession, location: str) -> DataFrame:
