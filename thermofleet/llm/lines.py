@@ -1,9 +1,10 @@
 """Removal of lines that repeat, exactly or nearly, anywhere in the corpus.
 
-Every line gets a SimHash of its words: lines with few differing words get sketches with few
-differing bits. A sketch is cut into five blocks; lines meet wherever three blocks agree, so
-all pairs with at most two differing bits do, and many with more. Lines that meet are compared
-by edit distance, and of each connected group the first occurrence stays.
+Every line gets a SimHash of its words. Words are dealt to five blocks by their hash and vote only
+on the bits of their block, so a word that is changed, added or left out touches at most two
+blocks and leaves three as they were. Lines meet wherever three blocks agree that hold enough of
+their words. Lines that meet are compared by the edit distance of their words, and of each
+connected group the first occurrence stays.
 
 Everything is SQL functions, so texts never leave the JVM.
 """
@@ -17,22 +18,20 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from thermofleet.llm.components import connected_groups
 from thermofleet.session import materialize
 
-#: A word's 64-bit hash is added up in three lanes of 21 bits, so 14 sums give 42 counts.
-LANES, SUMS = 3, 14
-LANE = 21
-BITS = LANES * SUMS
+#: A word's 64-bit hash is added up in lanes of 21 bits: three bits of a block to each sum.
+LANES, LANE = 3, 21
 BLOCKS, AGREEING = 5, 3
+SUMS_EACH = 4
+BLOCK_BITS = LANES * SUMS_EACH
 TELLING = 4
-#: Lines that meet by chance differ in half of the other bits.
-MOST_BITS = 4
+#: Blocks that agree only count if they hold this share of the line's telling words, and two at least.
+LEAST_SHARE = 1 / 3
 #: Scripts without blanks between words: each character counts as a word.
 UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 #: Lines with fewer letters and digits stay: short answers, list marks, brackets.
 LEAST_LETTERS = 4
 #: Lines of fewer words are compared by edit distance only from this length on.
 LEAST_CHARS = 20
-#: Above this length, shared words stand in for the edit distance, whose cost is quadratic.
-LONG_LINE = 20_000
 
 
 def _once(df: DataFrame, name: str, value: Column) -> DataFrame:
@@ -40,107 +39,109 @@ def _once(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.select("*", F.explode(F.array(value)).alias(name))
 
 
-def sketch_lines(docs: DataFrame, least_words: int = 5) -> DataFrame:
-    """Lines of LEAST_LETTERS letters and digits or more: doc_id, line_no, line_id and SimHash ``sketch``.
+def _words(line: Column) -> Column:
+    """Runs of letters and digits in lower case; in scripts without blanks, single characters."""
+    foreign = (F.octet_length(line) > F.length(line)) & line.rlike(UNSPACED)
+    spaced = F.when(foreign, F.regexp_replace(line, f"({UNSPACED})", " $1 ")).otherwise(line)
+    return F.filter(F.split(F.lower(spaced), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+
+
+def _lane_sum(values: list[Column]) -> Column:
+    """Up to LANES small numbers, added up side by side."""
+    return F.sum(sum((F.shiftleft(v.cast("long"), LANE * i) for i, v in enumerate(values)), F.lit(0).cast("long")))
 
-    The sketch is null for lines of fewer than ``least_words`` words and LEAST_CHARS characters.
 
-    Words are runs of letters and digits in lower case, and ``line_id`` is their hash.
+def sketch_lines(docs: DataFrame, least_words: int = 5) -> DataFrame:
+    """Lines of LEAST_LETTERS letters and digits or more: doc_id, line_no, line_id, and ``keys`` to meet by.
+
+    ``line_id`` is the hash of the words. A key stands for the SimHash bits of some blocks. Lines
+    of fewer than ``least_words`` words and LEAST_CHARS characters have none.
     """
     lines = docs.select("doc_id", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line_no", "line"))
-    foreign = (F.octet_length("line") > F.length("line")) & F.col("line").rlike(UNSPACED)
-    spaced = F.when(foreign, F.regexp_replace("line", f"({UNSPACED})", " $1 ")).otherwise(F.col("line"))
-    words = F.filter(F.split(F.lower(spaced), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    named = (_once(lines, "words", words)
+    named = (_once(lines, "words", _words(F.col("line")))
              .where((F.size("words") >= LEAST_LETTERS) | (F.length(F.array_join("words", "")) >= LEAST_LETTERS))
              .select("doc_id", "line_no", F.xxhash64("words").alias("line_id"), "words",
                      ((F.size("words") >= least_words) | (F.length("line") >= LEAST_CHARS)).alias("long")))
-    # Short words are mostly those that every text has, and would make all sketches alike.
+    # Short words are mostly those that every text has, and would make many lines meet.
     telling = F.filter("words", lambda w: F.length(w) >= TELLING)
-    hashed = named.select("doc_id", "line_no", "line_id", "long", F.explode(F.when(F.size(telling) > 0, telling).otherwise(F.col("words"))).alias("word"))
+    line = ["doc_id", "line_no", "line_id", "long"]
+    hashed = named.select(*line, F.explode(F.when(F.size(telling) > 0, telling).otherwise(F.col("words"))).alias("word"))
+    hashed = hashed.select(*line, F.xxhash64("word").alias("h")).select(*line, "h", F.pmod(F.shiftright("h", 59), F.lit(BLOCKS)).alias("block"))
     ones = F.lit(sum(1 << LANE * lane for lane in range(LANES))).cast("long")
-    hashed = hashed.select("doc_id", "line_no", "line_id", "long", F.xxhash64("word").alias("h"))
-    summed = hashed.groupBy("doc_id", "line_no", "line_id", "long").agg(
-        F.count("*").alias("n"), *[F.sum(F.shiftrightunsigned("h", j).bitwiseAND(ones)).alias(f"sum_{j}") for j in range(SUMS)])
-    sketch = F.lit(0).cast("long")
-    for j in range(SUMS):
-        for lane in range(LANES):
-            count = F.shiftright(f"sum_{j}", LANE * lane).bitwiseAND(F.lit((1 << LANE) - 1).cast("long"))
-            sketch = sketch + F.when(2 * count > F.col("n"), F.lit(1 << (LANES * j + lane)).cast("long")).otherwise(F.lit(0).cast("long"))
-    return summed.select("doc_id", "line_no", "line_id", F.when(F.col("long"), sketch).alias("sketch"))
-
-
-def _buckets(lines: DataFrame) -> DataFrame:
-    """``lines`` once for each choice of blocks, with the ``key`` of those blocks."""
-    cuts = [round(BITS * i / BLOCKS) for i in range(BLOCKS + 1)]
-    masks = [sum(((1 << cuts[b + 1]) - (1 << cuts[b])) for b in chosen) for chosen in combinations(range(BLOCKS), AGREEING)]
-    keys = F.array(*[F.col("sketch").bitwiseAND(F.lit(m).cast("long")) + F.lit(i << BITS).cast("long") for i, m in enumerate(masks)])
-    return lines.select("line_id", "sketch", F.explode(keys).alias("key"))
-
-
-def _close(a: Column, b: Column) -> Column:
-    return F.bit_count(a.bitwiseXOR(b)) <= MOST_BITS
+    votes = [F.sum(F.when(F.col("block") == b, F.shiftrightunsigned("h", SUMS_EACH * b + j).bitwiseAND(ones)).otherwise(F.lit(0).cast("long")))
+             .alias(f"sum_{b}_{j}") for b in range(BLOCKS) for j in range(SUMS_EACH)]
+    held = [F.col("block") == b for b in range(BLOCKS)]
+    summed = hashed.groupBy(*line).agg(_lane_sum(held[:LANES]).alias("n_0"), _lane_sum(held[LANES:]).alias("n_1"), *votes)
+    lane = lambda name, i: F.shiftright(name, LANE * i).bitwiseAND(F.lit((1 << LANE) - 1).cast("long"))
+    counts = [lane(f"n_{b // LANES}", b % LANES) for b in range(BLOCKS)]
+    nothing = F.lit(0).cast("long")
+    bits = [sum((F.when(2 * lane(f"sum_{b}_{j}", i) > counts[b], F.lit(1 << (LANES * j + i)).cast("long")).otherwise(nothing)
+                 for j in range(SUMS_EACH) for i in range(LANES)), nothing).alias(f"bits_{b}") for b in range(BLOCKS)]
+    parted = summed.select(*line, *[c.alias(f"count_{b}") for b, c in enumerate(counts)], *bits)
+    whole = sum((F.col(f"count_{b}") for b in range(BLOCKS)), nothing)
+    keys = []
+    for number, chosen in enumerate(combinations(range(BLOCKS), AGREEING)):
+        key = sum((F.shiftleft(F.col(f"bits_{b}"), BLOCK_BITS * i) for i, b in enumerate(chosen)), F.lit(number << BLOCK_BITS * AGREEING).cast("long"))
+        enough = sum((F.col(f"count_{b}") for b in chosen), nothing) >= F.greatest(F.lit(2), LEAST_SHARE * whole)
+        keys.append(F.when(F.col("long") & enough, key))
+    return parted.select("doc_id", "line_no", "line_id", F.array_compact(F.array(*keys)).alias("keys"))
 
 
 def _meetings(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Lines that share a bucket with others, and first pairs of them: ``line_id`` and ``other``.
+    """Lines that share a key with others, and first pairs of them: ``line_id`` and ``other``.
 
-    In each bucket, a line is paired with the one before it and with the first, in the order
-    of their sketches: mostly enough to connect a large group, without all pairs.
+    Of the lines with one key, each is paired with the one before it and with the first: enough
+    to connect a group of near copies without all pairs.
     """
-    order = Window.partitionBy("key").orderBy("sketch", "line_id")
-    me = F.struct("line_id", "sketch")
-    met = materialize(_buckets(lines).select("key", "line_id", "sketch", F.lag(me).over(order).alias("before"), F.first(me).over(order).alias("first"),
-                                             F.lead("line_id").over(order).alias("after")).where("before is not null or after is not null"))
-    near = F.filter(F.array("before", "first"), lambda o: (o["line_id"] != F.col("line_id")) & _close(o["sketch"], F.col("sketch")))
-    pairs = (met.select("line_id", F.explode(near).alias("near"))
-             .select(F.greatest("line_id", "near.line_id").alias("line_id"), F.least("line_id", "near.line_id").alias("other")).distinct())
-    return met.select("key", "line_id", "sketch"), pairs
+    order = Window.partitionBy("key").orderBy("line_id")
+    met = materialize(lines.select("line_id", F.explode("keys").alias("key"))
+                      .select("key", "line_id", F.lag("line_id").over(order).alias("before"), F.first("line_id").over(order).alias("first"),
+                              F.lead("line_id").over(order).alias("after")).where("before is not null or after is not null"))
+    pairs = met.select("line_id", F.explode(F.array("before", "first")).alias("other")).where("line_id > other").distinct()
+    return met.select("key", "line_id"), pairs
 
 
 def _other_meetings(met: DataFrame, links: DataFrame) -> DataFrame:
-    """All pairs of lines with close sketches in one bucket that ``links`` don't connect yet."""
+    """All pairs of lines with a common key that ``links`` don't connect yet."""
     placed = met.join(_with_heads(connected_groups(links)), "line_id", "left").withColumn("head", F.coalesce("head", "line_id"))
     mixed = placed.groupBy("key").agg(F.min("head").alias("low"), F.max("head").alias("high")).where("low < high").select("key")
     placed = materialize(placed.join(mixed, "key"))
     # Groups are paired first, so the lines of a large one are never paired among themselves.
     groups = placed.select("key", "head").distinct()
     apart = groups.join(groups.select("key", F.col("head").alias("other_head")), "key").where("head < other_head")
-    near = placed.select("key", F.col("head").alias("other_head"), F.col("line_id").alias("near"), F.col("sketch").alias("near_sketch"))
-    return (apart.join(placed, ["key", "head"]).join(near, ["key", "other_head"]).where(_close(F.col("sketch"), F.col("near_sketch")))
+    near = placed.select("key", F.col("head").alias("other_head"), F.col("line_id").alias("near"))
+    return (apart.join(placed, ["key", "head"]).join(near, ["key", "other_head"])
             .select(F.greatest("line_id", "near").alias("line_id"), F.least("line_id", "near").alias("other")).distinct())
 
 
-def _alike(a: Column, b: Column, similarity: float) -> Column:
-    """Whether the edit distance is at most 1 - similarity of the longer line."""
-    longer = F.greatest(F.length(a), F.length(b))
-    most = F.floor(longer * (1 - similarity)).cast("int")
-    words = [F.array_distinct(F.split(x, " ")) for x in (a, b)]
-    shared = F.size(F.array_intersect(*words)) >= similarity * F.greatest(*map(F.size, words))
-    # The distance costs length times bound, and most pairs lie far within it: try a narrow bound first.
-    within = lambda bound: F.call_function("levenshtein", a, b, bound) >= 0
-    return F.when(longer > LONG_LINE, shared).when(within(F.floor(most / 16).cast("int")), True).otherwise(within(most))
+def _as_letters(words: Column) -> Column:
+    """A text with a character for each word, so that its edit distance counts words."""
+    code = lambda w: F.lpad(F.hex(F.pmod(F.xxhash64(w), F.lit(0xD000))), 4, "0")
+    return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-16BE")
 
 
 def _links(docs: DataFrame, distinct: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
-    """Those of ``pairs`` whose texts reach ``similarity``."""
-    wanted = pairs.select("line_id").union(pairs.select("other")).distinct().join(distinct, "line_id")
-    texts = (docs.join(wanted.select("line_id", "first.doc_id", "first.line_no"), "doc_id")
-             .select("line_id", F.lower(F.get(F.split("text", "\n"), F.col("line_no"))).alias("line")))
-    return (pairs.join(texts, "line_id").join(texts.select(F.col("line_id").alias("other"), F.col("line").alias("other_line")), "other")
-            .where(_alike(F.col("line"), F.col("other_line"), similarity)).select("line_id", "other"))
+    """Those of ``pairs`` of which at most a share of 1 - ``similarity`` of the longer line's words differ."""
+    wanted = (pairs.select("line_id").union(pairs.select("other")).distinct().join(distinct, "line_id")
+              .groupBy("first.doc_id").agg(F.collect_list(F.struct("first.line_no", "line_id")).alias("places")))
+    split = _once(docs.join(wanted, "doc_id").select("places", "text"), "lines", F.split("text", "\n"))
+    lines = split.select("lines", F.explode("places").alias("place")).select("place.line_id", F.get("lines", F.col("place.line_no")).alias("line"))
+    texts = materialize(lines.select("line_id", _as_letters(_words(F.col("line"))).alias("text")).dropDuplicates(["line_id"]))
+    most = F.floor(F.greatest(F.length("text"), F.length("other_text")) * (1 - similarity) + 1e-9).cast("int")
+    return (pairs.join(texts, "line_id").join(texts.select(F.col("line_id").alias("other"), F.col("text").alias("other_text")), "other")
+            .where(F.call_function("levenshtein", "text", "other_text", most) >= 0).select("line_id", "other"))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5) -> DataFrame:
     """Lines to remove: doc_id, ``line_no`` from 0.
 
-    Lines are connected if they are equal in their words, or met and reach ``similarity``; of
+    Lines are connected if they are equal in their words, or share a key and reach ``similarity``; of
     each connected group, all but the occurrence with the smallest doc_id and line go.
     """
     lines = materialize(sketch_lines(docs.where("doc_id is not null"), least_words))
     place = F.struct("doc_id", "line_no")
-    distinct = materialize(lines.groupBy("line_id").agg(F.max("sketch").alias("sketch"), F.min(place).alias("first"), F.count("*").alias("n")))
-    met, pairs = _meetings(distinct.where("sketch is not null"))
+    distinct = materialize(lines.groupBy("line_id").agg(F.first("keys").alias("keys"), F.min(place).alias("first"), F.count("*").alias("n")))
+    met, pairs = _meetings(distinct)
     pairs = materialize(pairs)
     links = materialize(_links(docs, distinct, pairs, similarity))
     others = materialize(_other_meetings(met, links).join(pairs, ["line_id", "other"], "left_anti"))
@@ -162,14 +163,15 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words:
 
     Lines of fewer than ``least_words`` words and LEAST_CHARS characters go only if their words
     are equal to another's, and those of fewer than LEAST_LETTERS letters and digits stay. Null texts stay null; rows with a null
-    doc_id stay as they are, and rows that share a doc_id lose the same lines.
+    doc_id stay as they are, and rows that share a doc_id lose the same lines. A column that is
+    already named ``n_removed`` is replaced.
     """
     gone = (repeated_lines(docs.select("doc_id", "text"), similarity, least_words)
-            .groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line_no").alias("_gone")))
-    lines = F.split("text", "\n")
-    left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_gone")
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda i: F.get("_lines", i)), "\n"))
-    joined = docs.join(gone, docs["doc_id"] == gone["_doc"], "left")
-    return (_once(joined, "_lines", lines)
-            .select(*[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns],
-                    F.coalesce(F.size("_gone"), F.lit(0)).alias("n_removed")))
+            .groupBy("doc_id").agg(F.collect_set("line_no").alias("gone")))
+    # The rows travel as one column, so that their other columns may have any names.
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(gone, "doc_id", "left")
+    rows = _once(rows.select("row", "gone"), "lines", F.when(F.col("gone").isNotNull(), F.split("row.text", "\n")))
+    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
+    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.array_join(F.transform(left, lambda i: F.get("lines", i)), "\n"))
+    return rows.select(*[text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns if c != "n_removed"],
+                       F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).alias("n_removed"))
