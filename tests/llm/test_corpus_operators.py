@@ -129,26 +129,44 @@ def test_repeated_lines(spark, empty):
 
 
 def test_nearly_equal_lines(spark):
-    """Lines with one changed word: found for sure up to two differing bits, and mostly beyond."""
+    """Of lines of 6 words or more, most are found by a line with one other word, and no others go."""
     rng = random.Random(6)
-    texts = []
-    for i in range(40):
-        words = prose(rng, 80).split(" ")
-        texts += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:i] + ["changed"] + words[i + 1:]))]
-    frame = spark.createDataFrame(texts, "doc_id long, text string")
-    sketch = {r.doc_id: r.sketch for r in lines.sketch_lines(frame).collect()}
+    invent = lambda: "".join(rng.choice("abcdefghiklmnoprstuvwz") for _ in range(rng.randrange(2, 10)))
+    known, texts, sizes = [invent() for _ in range(3000)], [], {}
+    for size, least in ((6, 0.75), (12, 0.9), (40, 0.9), (80, 0.9)):
+        for _ in range(60):
+            words = rng.choices(known, k=size)
+            sizes[len(texts) + 1] = size, least
+            k = rng.randrange(size)
+            texts += [" ".join(words), " ".join(words[:k] + [invent()] + words[k + 1:])]
+    texts += [" ".join(rng.choices(known, k=12)) for _ in range(200)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     removed = {r.doc_id for r in lines.repeated_lines(frame).collect()}
-    assert all(i % 2 for i in removed) and len(removed) >= 20
-    assert {i + 1 for i in range(0, 80, 2) if (sketch[i] ^ sketch[i + 1]).bit_count() <= 2} <= removed
+    assert removed <= set(sizes)
+    for size, least in set(sizes.values()):
+        assert len([i for i in removed if sizes[i][0] == size]) >= least * 60
+
+
+def test_long_lines_are_compared_in_order(spark):
+    rng = random.Random(2)
+    words = prose(rng, 6000).split(" ")
+    mixed = rng.sample(words, len(words))
+    frame = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(mixed)), (3, " ".join(words[:-1] + ["end"]))], "doc_id long, text string")
+    assert [r.doc_id for r in lines.repeated_lines(frame).collect()] == [3]
 
 
 def test_unrelated_line_between_near_copies(spark):
-    """Sketches 2 and 4 differ in two bits; 1 and 3 are far from both and sort before and between them."""
-    a = 1 << 16
-    frame = spark.createDataFrame([(1, 0xF0F), (2, a), (3, a + 0x3FFF), (4, a + (1 << 15) + 1)], "line_id long, sketch long")
-    met, pairs = lines._meetings(frame)
-    others = lines._other_meetings(met, pairs)
-    assert {tuple(r) for r in pairs.union(others).collect()} == {(4, 2)}
+    """Four lines share a key, and line 2 lies between 1 and 3 and is like neither."""
+    met = spark.createDataFrame([(1, 7), (2, 7), (3, 7), (4, 7), (5, 8)], "line_id long, key long")
+    links = spark.createDataFrame([(4, 1)], "line_id long, other long")
+    assert {tuple(r) for r in lines._other_meetings(met, links).collect()} == {(2, 1), (3, 1), (3, 2), (4, 2), (4, 3)}
+
+
+def test_lines_keep_columns_of_any_name(spark):
+    frame = spark.createDataFrame([(1, "one and the same line here", 7, 8, "x"), (2, "one and the same line here", 7, 8, "y")],
+                                  "doc_id long, text string, gone int, n_removed int, `lines.row` string")
+    got = sorted(map(tuple, lines.remove_repeated_lines(frame).select("doc_id", "text", "gone", "`lines.row`", "n_removed").collect()))
+    assert got == [(1, "one and the same line here", 7, "x", 0), (2, "", 7, "y", 1)]
 
 
 def test_short_lines_and_scripts_without_blanks(spark):

@@ -20,9 +20,12 @@ from thermofleet.session import materialize
 
 #: A word's 64-bit hash is added up in lanes of 21 bits: three bits of a block to each sum.
 LANES, LANE = 3, 21
+ONES = sum(1 << LANE * lane for lane in range(LANES))
 BLOCKS, AGREEING = 5, 3
 SUMS_EACH = 4
-BLOCK_BITS = LANES * SUMS_EACH
+TRIPLES = list(combinations(range(BLOCKS), AGREEING))
+#: Line numbers take the last digits of a place in the corpus.
+LINE_DIGITS = 10**10
 TELLING = 4
 #: Blocks that agree only count if they hold this share of the line's telling words, and two at least.
 LEAST_SHARE = 1 / 3
@@ -52,10 +55,11 @@ def _lane_sum(values: list[Column]) -> Column:
 
 
 def sketch_lines(docs: DataFrame, least_words: int = 5) -> DataFrame:
-    """Lines of LEAST_LETTERS letters and digits or more: doc_id, line_no, line_id, and ``keys`` to meet by.
+    """Lines of LEAST_LETTERS letters and digits or more: doc_id, line_no, line_id, ``sketch``, ``usable``.
 
-    ``line_id`` is the hash of the words. A key stands for the SimHash bits of some blocks. Lines
-    of fewer than ``least_words`` words and LEAST_CHARS characters have none.
+    ``line_id`` is the hash of the words. ``usable`` has a bit for each choice of blocks that holds
+    enough words to meet by; lines of fewer than ``least_words`` words and LEAST_CHARS characters
+    have none.
     """
     lines = docs.select("doc_id", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line_no", "line"))
     named = (_once(lines, "words", _words(F.col("line")))
@@ -67,24 +71,28 @@ def sketch_lines(docs: DataFrame, least_words: int = 5) -> DataFrame:
     line = ["doc_id", "line_no", "line_id", "long"]
     hashed = named.select(*line, F.explode(F.when(F.size(telling) > 0, telling).otherwise(F.col("words"))).alias("word"))
     hashed = hashed.select(*line, F.xxhash64("word").alias("h")).select(*line, "h", F.pmod(F.shiftright("h", 59), F.lit(BLOCKS)).alias("block"))
-    ones = F.lit(sum(1 << LANE * lane for lane in range(LANES))).cast("long")
-    votes = [F.sum(F.when(F.col("block") == b, F.shiftrightunsigned("h", SUMS_EACH * b + j).bitwiseAND(ones)).otherwise(F.lit(0).cast("long")))
+    ones, nothing = F.lit(ONES).cast("long"), F.lit(0).cast("long")
+    votes = [F.sum(F.when(F.col("block") == b, F.shiftrightunsigned("h", SUMS_EACH * b + j).bitwiseAND(ones)).otherwise(nothing))
              .alias(f"sum_{b}_{j}") for b in range(BLOCKS) for j in range(SUMS_EACH)]
     held = [F.col("block") == b for b in range(BLOCKS)]
     summed = hashed.groupBy(*line).agg(_lane_sum(held[:LANES]).alias("n_0"), _lane_sum(held[LANES:]).alias("n_1"), *votes)
-    lane = lambda name, i: F.shiftright(name, LANE * i).bitwiseAND(F.lit((1 << LANE) - 1).cast("long"))
-    counts = [lane(f"n_{b // LANES}", b % LANES) for b in range(BLOCKS)]
-    nothing = F.lit(0).cast("long")
-    bits = [sum((F.when(2 * lane(f"sum_{b}_{j}", i) > counts[b], F.lit(1 << (LANES * j + i)).cast("long")).otherwise(nothing)
-                 for j in range(SUMS_EACH) for i in range(LANES)), nothing).alias(f"bits_{b}") for b in range(BLOCKS)]
-    parted = summed.select(*line, *[c.alias(f"count_{b}") for b, c in enumerate(counts)], *bits)
+    counts = [F.shiftright(f"n_{b // LANES}", LANE * (b % LANES)).bitwiseAND(F.lit((1 << LANE) - 1).cast("long")) for b in range(BLOCKS)]
+    summed = summed.select(*line, *[c.alias(f"count_{b}") for b, c in enumerate(counts)], *[f"sum_{b}_{j}" for b in range(BLOCKS) for j in range(SUMS_EACH)])
+    # In each lane at once: the top bit is set if more than half of the block's words voted for it.
+    half = 1 << LANE - 1
+    won = lambda b, j: F.shiftright(2 * F.col(f"sum_{b}_{j}") + (half - 1 - F.col(f"count_{b}")) * ones, LANE - 1).bitwiseAND(ones)
+    sketch = sum((F.shiftleft(won(b, j), SUMS_EACH * b + j) for b in range(BLOCKS) for j in range(SUMS_EACH)), nothing)
     whole = sum((F.col(f"count_{b}") for b in range(BLOCKS)), nothing)
-    keys = []
-    for number, chosen in enumerate(combinations(range(BLOCKS), AGREEING)):
-        key = sum((F.shiftleft(F.col(f"bits_{b}"), BLOCK_BITS * i) for i, b in enumerate(chosen)), F.lit(number << BLOCK_BITS * AGREEING).cast("long"))
-        enough = sum((F.col(f"count_{b}") for b in chosen), nothing) >= F.greatest(F.lit(2), LEAST_SHARE * whole)
-        keys.append(F.when(F.col("long") & enough, key))
-    return parted.select("doc_id", "line_no", "line_id", F.array_compact(F.array(*keys)).alias("keys"))
+    enough = lambda chosen: sum((F.col(f"count_{b}") for b in chosen), nothing) >= F.greatest(F.lit(2), LEAST_SHARE * whole)
+    usable = sum((F.when(enough(chosen), F.lit(1 << i)).otherwise(F.lit(0)) for i, chosen in enumerate(TRIPLES)), F.lit(0))
+    return summed.select("doc_id", "line_no", "line_id", sketch.alias("sketch"), F.when(F.col("long"), usable).otherwise(0).alias("usable"))
+
+
+def _keys(lines: DataFrame) -> DataFrame:
+    """``line_id`` and each ``key`` that a line can meet others by: the bits of some blocks."""
+    masks = [sum((1 << SUMS_EACH) - 1 << SUMS_EACH * b + LANE * lane for b in chosen for lane in range(LANES)) for chosen in TRIPLES]
+    keys = [F.when(F.col("usable").bitwiseAND(F.lit(1 << i)) != 0, F.col("sketch").bitwiseAND(F.lit(mask).cast("long"))) for i, mask in enumerate(masks)]
+    return lines.select("line_id", F.explode(F.array_distinct(F.array_compact(F.array(*keys)))).alias("key"))
 
 
 def _meetings(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -94,7 +102,7 @@ def _meetings(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     to connect a group of near copies without all pairs.
     """
     order = Window.partitionBy("key").orderBy("line_id")
-    met = materialize(lines.select("line_id", F.explode("keys").alias("key"))
+    met = materialize(_keys(lines)
                       .select("key", "line_id", F.lag("line_id").over(order).alias("before"), F.first("line_id").over(order).alias("first"),
                               F.lead("line_id").over(order).alias("after")).where("before is not null or after is not null"))
     pairs = met.select("line_id", F.explode(F.array("before", "first")).alias("other")).where("line_id > other").distinct()
@@ -123,7 +131,8 @@ def _as_letters(words: Column) -> Column:
 def _links(docs: DataFrame, distinct: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     """Those of ``pairs`` of which at most a share of 1 - ``similarity`` of the longer line's words differ."""
     wanted = (pairs.select("line_id").union(pairs.select("other")).distinct().join(distinct, "line_id")
-              .groupBy("first.doc_id").agg(F.collect_list(F.struct("first.line_no", "line_id")).alias("places")))
+              .select("line_id", F.pmod("first", F.lit(LINE_DIGITS)).cast("int").alias("line_no"), "first")
+              .groupBy(F.expr("(first - line_no) div 10000000000").alias("doc_id")).agg(F.collect_list(F.struct("line_no", "line_id")).alias("places")))
     split = _once(docs.join(wanted, "doc_id").select("places", "text"), "lines", F.split("text", "\n"))
     lines = split.select("lines", F.explode("places").alias("place")).select("place.line_id", F.get("lines", F.col("place.line_no")).alias("line"))
     texts = materialize(lines.select("line_id", _as_letters(_words(F.col("line"))).alias("text")).dropDuplicates(["line_id"]))
@@ -139,8 +148,10 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     each connected group, all but the occurrence with the smallest doc_id and line go.
     """
     lines = materialize(sketch_lines(docs.where("doc_id is not null"), least_words))
-    place = F.struct("doc_id", "line_no")
-    distinct = materialize(lines.groupBy("line_id").agg(F.first("keys").alias("keys"), F.min(place).alias("first"), F.count("*").alias("n")))
+    # One number for a line's place, as Spark finds the least number by hashing and the least pair only by sorting.
+    place = F.col("doc_id").cast("decimal(19,0)") * F.lit(LINE_DIGITS).cast("decimal(11,0)") + F.col("line_no")
+    distinct = materialize(lines.groupBy("line_id").agg(
+        F.max("sketch").alias("sketch"), F.max("usable").alias("usable"), F.min(place).alias("first"), F.count("*").alias("n")))
     met, pairs = _meetings(distinct)
     pairs = materialize(pairs)
     links = materialize(_links(docs, distinct, pairs, similarity))
