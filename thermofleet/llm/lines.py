@@ -46,7 +46,7 @@ def _words(line: Column) -> Column:
     """Runs of letters and digits in lower case; in scripts without blanks, single characters."""
     foreign = (F.octet_length(line) > F.length(line)) & line.rlike(UNSPACED)
     spaced = F.when(foreign, F.regexp_replace(line, f"({UNSPACED})", " $1 ")).otherwise(line)
-    return F.filter(F.split(F.lower(spaced), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    return F.array_remove(F.split(F.lower(spaced), r"[^\p{L}\p{N}]+"), "")
 
 
 def _lane_sum(values: list[Column]) -> Column:
@@ -128,14 +128,18 @@ def _as_letters(words: Column) -> Column:
     return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-16BE")
 
 
-def _links(docs: DataFrame, distinct: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
-    """Those of ``pairs`` of which at most a share of 1 - ``similarity`` of the longer line's words differ."""
-    wanted = (pairs.select("line_id").union(pairs.select("other")).distinct().join(distinct, "line_id")
+def _texts(docs: DataFrame, distinct: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``line_id`` and ``text``, the words as letters, of ``wanted`` lines; each document is split once."""
+    places = (distinct.join(wanted, "line_id", "left_semi")
               .select("line_id", F.pmod("first", F.lit(LINE_DIGITS)).cast("int").alias("line_no"), "first")
               .groupBy(F.expr("(first - line_no) div 10000000000").alias("doc_id")).agg(F.collect_list(F.struct("line_no", "line_id")).alias("places")))
-    split = _once(docs.join(wanted, "doc_id").select("places", "text"), "lines", F.split("text", "\n"))
+    split = _once(docs.join(places, "doc_id").select("places", "text"), "lines", F.split("text", "\n"))
     lines = split.select("lines", F.explode("places").alias("place")).select("place.line_id", F.get("lines", F.col("place.line_no")).alias("line"))
-    texts = materialize(lines.select("line_id", _as_letters(_words(F.col("line"))).alias("text")).dropDuplicates(["line_id"]))
+    return lines.select("line_id", _as_letters(_words(F.col("line"))).alias("text")).dropDuplicates(["line_id"])
+
+
+def _links(texts: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """Those of ``pairs`` of which at most a share of 1 - ``similarity`` of the longer line's words differ."""
     most = F.floor(F.greatest(F.length("text"), F.length("other_text")) * (1 - similarity) + 1e-9).cast("int")
     return (pairs.join(texts, "line_id").join(texts.select(F.col("line_id").alias("other"), F.col("text").alias("other_text")), "other")
             .where(F.call_function("levenshtein", "text", "other_text", most) >= 0).select("line_id", "other"))
@@ -154,9 +158,10 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
         F.max("sketch").alias("sketch"), F.max("usable").alias("usable"), F.min(place).alias("first"), F.count("*").alias("n")))
     met, pairs = _meetings(distinct)
     pairs = materialize(pairs)
-    links = materialize(_links(docs, distinct, pairs, similarity))
+    texts = materialize(_texts(docs, distinct, met.select("line_id").distinct()))
+    links = materialize(_links(texts, pairs, similarity))
     others = materialize(_other_meetings(met, links).join(pairs, ["line_id", "other"], "left_anti"))
-    links = links.union(_links(docs, distinct, others, similarity))
+    links = links.union(_links(texts, others, similarity))
     groups = _with_heads(connected_groups(links))
     grouped = distinct.join(groups, "line_id", "left").withColumn("head", F.coalesce("head", "line_id"))
     kept = grouped.groupBy("head").agg(F.min("first").alias("kept"), F.sum("n").alias("n")).where("n > 1")
