@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests import models
 from thermofleet.operators import access, alerts
+from thermofleet.operators.sequential import segments_at
 from thermofleet.sources import read_table
 
 EPOCH = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -96,6 +97,18 @@ def test_lockout_example(spark):
     assert out[7].failures == 6 and out[8].failures == 0 and out[8].lockout_until is None
 
 
+def test_constant_attack_is_replayed_in_slices(spark):
+    """Made-up attack: a wrong password every 50 seconds for two days, now and then a right one."""
+    rows = [(i, 1, at(50 * i + i % 7), i % 97 == 3) for i in range(1, 3400)]
+    resolved = spark.createDataFrame(rows, "attempt_id long, user_id long, attempted_at timestamp, password_ok boolean")
+    sliced = segments_at(resolved.withColumn("_reset", F.lit(False)), ["user_id"], "attempted_at", "attempt_id", "_reset", 900, 200)
+    sizes = [r["count"] for r in sliced.groupBy("_segment", "_slice").count().collect()]
+    assert len(sizes) >= 15 and max(sizes) <= 220
+    got = {r.attempt_id: (r.result, r.failures, r.lockout_until.timestamp() if r.lockout_until else None, r.minutes_left)
+           for r in access.login_lockouts(resolved, slice_rows=200).collect()}
+    assert got == models.lockouts([(u, t.timestamp(), i, ok) for i, u, t, ok in rows])
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_lockouts_match_sequential_model(spark, data_root, scale):
     location = os.path.join(data_root, scale)

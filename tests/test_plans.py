@@ -81,3 +81,9 @@ def test_partitioned_store_is_pruned_by_date(spark, data_root, scratch):
     recent = rollups.recent_summary(store, read_table(spark, location, "devices"), "2026-04-01 00:00:00")
     assert tuple(recent.first()) == tuple(rollups.recent_summary(
         readings, read_table(spark, location, "devices"), "2026-04-01 00:00:00").first())
+
+
+def test_constraints_scan_readings_once(spark, data_root):
+    plan = executed(reports.check_constraints(spark, os.path.join(data_root, "odd")))
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "sensor_readings.parquet" in line]
+    assert len(scans) == 1

@@ -51,8 +51,9 @@ def test_rate_limit_fold(spark, timeline, limit, window):
 
 
 @SETTINGS
-@given(timeline=st.lists(st.tuples(st.booleans(), GAPS), min_size=1, max_size=40))
-def test_lockout_fold(spark, timeline):
+@given(timeline=st.lists(st.tuples(st.booleans(), GAPS), min_size=1, max_size=40), slice_rows=st.sampled_from([1, 3, 1000]),
+       max_attempts=st.sampled_from([1, 2, 5]))
+def test_lockout_fold(spark, timeline, slice_rows, max_attempts):
     users = spark.createDataFrame([(1, "ana", "a@x", True)], "id long, username string, email string, is_active boolean")
     clock, rows = 0, []
     for i, (ok, gap) in enumerate(timeline):
@@ -60,6 +61,6 @@ def test_lockout_fold(spark, timeline):
         rows.append((i + 1, EPOCH + dt.timedelta(seconds=clock), "ana", ok, None))
     att = spark.createDataFrame(rows, "attempt_id long, attempted_at timestamp, login string, password_ok boolean, ip string")
     got = {r.attempt_id: (r.result, r.failures, r.minutes_left)
-           for r in access.login_lockouts(access.resolve_logins(att, users)).collect()}
-    want = models.lockouts([(1, r[1].timestamp(), r[0], r[3]) for r in rows])
+           for r in access.login_lockouts(access.resolve_logins(att, users), max_attempts, slice_rows=slice_rows).collect()}
+    want = models.lockouts([(1, r[1].timestamp(), r[0], r[3]) for r in rows], max_attempts)
     assert got == {k: (v[0], v[1], v[3]) for k, v in want.items()}

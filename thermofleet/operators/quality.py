@@ -52,24 +52,37 @@ def _violations(df: DataFrame, table: str, rule: str, column: str) -> DataFrame:
                      F.lit(column).alias("column_name"))
 
 
-def _row_rules(df: DataFrame, table: str) -> DataFrame | None:
-    """All row-level rules of one table (not null, length, allowed values) in one pass:
-    each row yields an array of its violations, which is exploded."""
-    checks = []
-    for c in NOT_NULL.get(table, []):
-        checks.append((F.col(c).isNull(), "not_null", c))
-    for c, n in MAX_LENGTH.get(table, {}).items():
-        checks.append((F.length(c) > n, "length", c))
-    for c, values in ALLOWED.get(table, {}).items():
-        checks.append((F.col(c).isNotNull() & ~F.col(c).isin(*values), "allowed", c))
-    if not checks:
-        return None
-    found = F.filter(F.array(*[F.when(F.coalesce(cond, F.lit(False)),
-                                      F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name")))
-                               for cond, rule, col in checks]), lambda v: v.isNotNull())
-    return (df.select(F.col("id").alias("row_id"), F.explode(found).alias("_v"))
-            .select(F.lit(table).alias("table_name"), "row_id", F.col("_v.rule").alias("rule"),
-                    F.col("_v.column_name").alias("column_name")))
+#: Most copies of one violation that a single array is made for.
+COPIES = 100_000
+
+
+def _scan_rules(df: DataFrame, table: str, tables: dict[str, DataFrame]) -> DataFrame:
+    """All rules of one table but its unique texts, in one scan and one grouped count.
+
+    Each row yields the rules it breaks, and its id as a candidate for a repeated one. Counted
+    by (id, rule), candidates seen once drop out and every other row gets its violation.
+    """
+    checks = [(F.col(c).isNull(), "not_null", c) for c in NOT_NULL.get(table, [])]
+    checks += [(F.length(c) > n, "length", c) for c, n in MAX_LENGTH.get(table, {}).items()]
+    checks += [(F.col(c).isNotNull() & ~F.col(c).isin(*values), "allowed", c) for c, values in ALLOWED.get(table, {}).items()]
+    for c, target in REFERENCES.get(table, []):
+        if target in tables:
+            known = tables[target].select(F.col("id").alias(f"_known_{c}")).distinct()
+            df = df.join(known, F.col(c) == F.col(f"_known_{c}"), "left")
+            checks.append((F.col(c).isNotNull() & F.col(f"_known_{c}").isNull(), "foreign_key", c))
+    if "id" in UNIQUE.get(table, []):
+        checks.append((F.col("id").isNotNull(), "unique", "id"))
+    numbers = F.array_compact(F.array(*[F.when(broken, F.lit(i)) for i, (broken, _, _) in enumerate(checks)]))
+    repeatable = [i for i, (_, rule, _) in enumerate(checks) if rule == "unique"]
+    found = (df.select(F.col("id").alias("row_id"), F.explode(numbers).alias("_check"))
+             .groupBy("row_id", "_check").agg(F.count(F.lit(1)).alias("_n"))
+             .filter(~F.col("_check").isin(repeatable) | (F.col("_n") > 1)))
+    # An id that a large part of the table shares is written out by several tasks.
+    found = (found.select("*", F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / COPIES).cast("int"))).alias("_part"))
+             .repartition("row_id", "_part")
+             .select("*", F.explode(F.array_repeat(F.lit(0), F.least(F.lit(COPIES), F.col("_n") - F.col("_part") * COPIES).cast("int")))))
+    names = [F.array(*[F.lit(check[i]) for check in checks])[F.col("_check")] for i in (1, 2)]
+    return found.select(F.lit(table).alias("table_name"), "row_id", names[0].alias("rule"), names[1].alias("column_name"))
 
 
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
@@ -77,24 +90,17 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
 
     Rules: ``not_null``, ``length`` (characters), ``allowed`` (nulls pass), ``unique``
     (every row sharing a non-null value is reported) and ``foreign_key`` (nulls pass).
-    Row-level rules take one scan per table; each unique column is a grouped count
-    joined back; each reference is an anti join against the referenced ids.
+    A table is scanned once for all its rules; only unique texts (names, tokens, versions of
+    users, devices and firmware) take a grouped count of their own, joined back.
     """
     parts = []
     for table, df in tables.items():
-        rows = _row_rules(df, table)
-        if rows is not None:
-            parts.append(rows)
+        parts.append(_scan_rules(df, table, tables))
         for c in UNIQUE.get(table, []):
-            repeated = (df.filter(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("_n"))
-                        .filter(F.col("_n") > 1).select(c))
-            parts.append(_violations(df.join(repeated, c, "left_semi"), table, "unique", c))
-        for c, target in REFERENCES.get(table, []):
-            if target not in tables:
-                continue
-            ids = tables[target].select(F.col("id").alias(c))
-            orphans = df.filter(F.col(c).isNotNull()).join(ids, c, "left_anti")
-            parts.append(_violations(orphans, table, "foreign_key", c))
+            if c != "id":
+                repeated = (df.filter(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("_n"))
+                            .filter(F.col("_n") > 1).select(c))
+                parts.append(_violations(df.join(repeated, c, "left_semi"), table, "unique", c))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -19,42 +19,28 @@ from thermofleet.operators import access, alerts
 # ---- alert cooldown ----------------------------------------------------------------
 
 
-def history_blocked(breaches: DataFrame, history: DataFrame, cooldown_s: int = 600) -> DataFrame:
-    """Breaches with ``_h``: a stored firing of the same rule at most ``cooldown_s`` before
-    (or at) the breach time, null if none (a breach may repeat once per such firing).
-
-    A range condition turned into an equi-join: firings are copied into their own and
-    the next ``cooldown_s`` bucket, and joined on (rule, bucket) of the breach, a
-    stream-static left join.
-    """
-    width = cooldown_s * 1_000_000
-    h = history.select("alert_id", F.unix_micros("triggered_at").alias("_h"))
-    h = h.select("alert_id", "_h", F.explode(F.array(F.floor(F.col("_h") / width),
-                                                     F.floor(F.col("_h") / width) + 1)).alias("_hb"))
-    b = breaches.withColumn("_t", F.unix_micros("received_at")).withColumn("_bucket", F.floor(F.col("_t") / width))
-    h = h.withColumnRenamed("alert_id", "_ha")
-    cond = ((b["alert_id"] == F.col("_ha")) & (b["_bucket"] == F.col("_hb")) & (F.col("_h") <= b["_t"])
-            & (b["_t"] - F.col("_h") < width))
-    return b.join(h, cond, "left").drop("_ha", "_hb", "_bucket")
+#: Stands for "no firing yet": earlier than any time, with room to subtract.
+NEVER = -2 ** 62
 
 
 def _cooldown_state(cooldown_us: int):
     def fn(key, batches, state):
         pdf = pd.concat(list(batches))
-        pdf["_blocked"] = pdf["_h"].notna()
-        pdf = (pdf.sort_values(["_t", "reading_id", "_blocked"], ignore_index=True)
-               .drop_duplicates(["reading_id"], keep="last").sort_values(["_t", "reading_id"], ignore_index=True))
-        last = state.get[0] if state.exists else None
+        last, ahead = state.get if state.exists else (NEVER, [])
+        stored = np.unique(np.concatenate([np.array(ahead, np.int64), pdf.loc[pdf["_stored"], "_t"].to_numpy(np.int64)]))
+        pdf = pdf[~pdf["_stored"]].sort_values(["_t", "reading_id"], ignore_index=True)
+        t = pdf["_t"].to_numpy(np.int64)
+        before = np.searchsorted(stored, t, "right")
         fire = np.zeros(len(pdf), dtype=bool)
-        t = pdf["_t"].to_numpy()
-        blocked = pdf["_blocked"].to_numpy()
         for i in range(len(pdf)):
-            if blocked[i] or (last is not None and t[i] - last < cooldown_us):
-                continue
-            fire[i] = True
-            last = int(t[i])
-        if last is not None:
-            state.update((last,))
+            if before[i]:
+                last = max(last, int(stored[before[i] - 1]))
+            if t[i] - last >= cooldown_us:
+                fire[i] = True
+                last = int(t[i])
+        if len(pdf):
+            stored = stored[before[-1]:]
+        state.update((last, stored.tolist()))
         out = pdf.loc[fire, ["alert_id", "reading_id", "device_id", "received_at", "value", "threshold_value"]]
         yield out.rename(columns={"received_at": "triggered_at", "threshold_value": "threshold"}).assign(status="active")
     return fn
@@ -62,15 +48,24 @@ def _cooldown_state(cooldown_us: int):
 
 def alert_stream(readings: DataFrame, rules: DataFrame, history: DataFrame, cooldown_s: int = 600,
                  include_late: bool = False) -> DataFrame:
-    """Firings from a reading stream: rule tests against static rules, stored firings as
-    blockers, and the last firing time per rule kept as state (no timeout: a rule's
-    cooldown clock never expires by itself)."""
-    breaches = alerts.live_breaches(alerts.rule_breaches(readings, rules), include_late)
-    flagged = history_blocked(breaches, history, cooldown_s)
-    return (flagged.select("alert_id", "reading_id", "device_id", "received_at", "value", "threshold_value",
-                           "_t", "_h")
-            .groupBy("alert_id")
-            .applyInPandasWithState(_cooldown_state(cooldown_s * 1_000_000), alerts.FIRED_SCHEMA, "last long",
+    """Firings from a reading stream, tested against static rules.
+
+    ``history`` is a stream over the stored firings: the first micro-batch reads them all into
+    the rules' state, later ones only what was added since. State per rule is the time of its
+    last firing and those stored firings that lie ahead of its latest breach. It has no
+    timeout, as a rule's cooldown clock never expires by itself.
+    """
+    breaches = alerts.live_breaches(alerts.rule_breaches(readings, rules), include_late).select(
+        "alert_id", "reading_id", "device_id", "received_at", "value", "threshold_value",
+        F.unix_micros("received_at").alias("_t"), F.lit(False).alias("_stored"))
+    types = dict(breaches.dtypes)
+    # ids are zero, not null: a null would turn the column of ids into floats
+    stored = history.filter("alert_id is not null and triggered_at is not null").select(
+        "alert_id", *[F.lit(0).cast(types[c]).alias(c) for c in ("reading_id", "device_id")],
+        F.col("triggered_at").alias("received_at"), *[F.lit(None).cast(types[c]).alias(c) for c in ("value", "threshold_value")],
+        F.unix_micros("triggered_at").alias("_t"), F.lit(True).alias("_stored"))
+    return (breaches.union(stored).groupBy("alert_id")
+            .applyInPandasWithState(_cooldown_state(cooldown_s * 1_000_000), alerts.FIRED_SCHEMA, "last long, ahead array<long>",
                                     "append", GroupStateTimeout.NoTimeout))
 
 
