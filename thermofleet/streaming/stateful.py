@@ -42,7 +42,8 @@ def _cooldown_state(cooldown_us: int):
             stored = stored[before[-1]:]
         state.update((last, stored.tolist()))
         out = pdf.loc[fire, ["alert_id", "reading_id", "device_id", "received_at", "value", "threshold_value"]]
-        yield out.rename(columns={"received_at": "triggered_at", "threshold_value": "threshold"}).assign(status="active")
+        if len(out):
+            yield out.rename(columns={"received_at": "triggered_at", "threshold_value": "threshold"}).assign(status="active")
     return fn
 
 
