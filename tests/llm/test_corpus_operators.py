@@ -9,12 +9,13 @@ import uuid
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from thermofleet.llm import (
-    bpe, components, contamination, extraction, lines, neighbours, passages, placement, quality, reputation, wavelet,
+    bpe, components, contamination, extraction, lines, neighbours, passages, placement, quality, reputation, tokens, wavelet,
 )
 
 WORDS = "amber birch cedar delta ember fjord grove heath inlet jetty knoll ledge marsh north ocean prairie quarry ridge shore tundra".split()
@@ -276,3 +277,17 @@ def test_pipeline(spark, data_root, scale):
     stored = spark.read.parquet(os.path.join(location, "documents.parquet"))
     assert encoded.columns == ["doc_id", "n_tokens", "ids", "decoded"]
     assert 0 < encoded.count() < stored.count() and encoded.where(F.size("ids") != F.col("n_tokens")).count() == 0
+
+
+def test_token_ids_equal_the_tokenizers():
+    """Texts of random letters, marks and punctuation, made up to be hard to cut into words."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, rng = tokens.load_tokenizer(path), random.Random(8)
+    letters = "aAéÉzZ.,'!?;: \n\t5½<|>İΣsStT́̇ 中Я"
+    texts = ["A.B. İ! <|ENDOFTEXT|>. x<|endoftext|>Y. It'S ok?! é.", "", None]
+    texts += ["".join(rng.choice(letters) for _ in range(rng.randrange(60))) for _ in range(3000)]
+    for _ in range(2):  # the second time, frequent parts are known
+        ids, sizes = tokens.encode_words(pa.array(texts), tokenizer)
+        ends = np.cumsum(sizes)
+        for text, start, end in zip(texts, ends - sizes, ends):
+            assert ids[start:end].tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids

@@ -1,7 +1,8 @@
 """Token ids of whole texts, encoding each distinct word once.
 
 A tokenizer that drops white space gives a text the ids of its words one after the other,
-so a batch of texts needs only its distinct words encoded. Ids are then gathered per text.
+so a batch of texts needs only its distinct words encoded, and of these only what differs in
+more than case and a closing punctuation mark. Ids are then gathered per text.
 """
 
 from __future__ import annotations
@@ -52,7 +53,7 @@ def gather(lists: np.ndarray, starts: np.ndarray, picks: np.ndarray) -> tuple[np
     return lists[at], sizes
 
 
-#: Words that a worker keeps the ids of, and the longest of them: about 100 MB.
+#: Parts of words that a worker keeps the ids of, and the longest of them: about 100 MB.
 KEPT_WORDS, KEPT_LENGTH = 500_000, 40
 
 
@@ -73,33 +74,63 @@ def _encode_new(words: list[str], tokenizer, together: int = 2000) -> list[bytes
     return found
 
 
-def _encode_distinct(words: list[str], tokenizer) -> tuple[np.ndarray, np.ndarray]:
-    """Flat ids of distinct words, and where each word's ids start.
+#: Latin and Cyrillic letters and digits that normalising never turns into a letter and a mark.
+LETTERS = "0-9A-Za-zÀ-ÖØ-öø-įı-ɏЀ-ҁ"
 
-    Ids of words met before are taken from the worker's store. Frequent words are met early, so a full one stays as it is.
+
+def _parts(words: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Distinct parts that are encoded on their own, those of each word, and where each word's start.
+
+    Parts have a-z for A-Z, and a punctuation mark that ends a word after one of LETTERS is a part.
+    Words with ``<|`` may hold special tokens, whose case counts, and stay whole.
+    """
+    special = pc.match_substring(words, "<|")
+    ends = pc.and_not(pc.match_substring_regex(words, f"[{LETTERS}][.,;:!?]$"), special).to_numpy(zero_copy_only=False)
+    words = pc.if_else(special, words, pc.ascii_lower(words))
+    marked = words.filter(pa.array(ends))
+    coded = pa.concat_arrays([words.filter(pa.array(~ends)), pc.utf8_slice_codeunits(marked, 0, -1),
+                              pc.utf8_slice_codeunits(marked, -1)]).dictionary_encode()
+    found = coded.indices.to_numpy(zero_copy_only=False)
+    starts = np.concatenate([[0], np.cumsum(1 + ends)])
+    picks = np.empty(len(found), np.int64)
+    first, plain = starts[:-1], len(words) - len(marked)
+    picks[first[~ends]], picks[first[ends]], picks[first[ends] + 1] = np.split(found, [plain, len(words)])
+    return coded.dictionary, picks, starts
+
+
+def _encode_distinct(words: pa.Array, counts: np.ndarray, tokenizer) -> tuple[np.ndarray, np.ndarray]:
+    """Flat ids of distinct words that occur ``counts`` times, and where each word's ids start.
+
+    Ids of parts met before are taken from the worker's store, which takes parts that repeat
+    within a batch until it is full.
     """
+    parts, picks, first = _parts(words)
+    often = np.bincount(picks, np.repeat(counts, np.diff(first)), len(parts)) > 1
+    parts = parts.to_pylist()
     known = worker_cache().setdefault(("words", id(tokenizer)), {})
-    ids = list(map(known.get, words))
+    ids = list(map(known.get, parts))
     new = [i for i, found in enumerate(ids) if found is None]
-    for i, found in zip(new, _encode_new([words[i] for i in new], tokenizer)):
+    for i, found in zip(new, _encode_new([parts[i] for i in new], tokenizer)):
         ids[i] = found
-        if len(words[i]) <= KEPT_LENGTH and len(known) < KEPT_WORDS:
-            known[words[i]] = found
+        if often[i] and len(parts[i]) <= KEPT_LENGTH and len(known) < KEPT_WORDS:
+            known[parts[i]] = found
     sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-    return np.frombuffer(b"".join(ids), "<u4"), np.concatenate([[0], np.cumsum(sizes)])
+    flat, sizes = gather(np.frombuffer(b"".join(ids), "<u4"), np.concatenate([[0], np.cumsum(sizes)]), picks)
+    return flat, np.concatenate([[0], np.cumsum(sizes)])[first]
 
 
 def encode_words(texts: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
     """Flat ids of all texts as the tokenizer encodes them whole, and each text's id count.
 
-    Only for tokenizers that drop white space. Texts are cut at blanks and line ends; nulls
-    count as empty.
+    Only for tokenizers that drop white space, ignore case and part letters and digits from
+    punctuation. Texts are cut at blanks and line ends; nulls count as empty.
     """
     texts = pc.replace_substring(pc.fill_null(texts, "").cast(pa.large_string()), "\n", " ")
     words = pc.split_pattern(texts, " ")
     coded = words.flatten().dictionary_encode()
-    flat, starts = _encode_distinct(coded.dictionary.to_pylist(), tokenizer)
-    ids, sizes = gather(flat, starts, coded.indices.to_numpy(zero_copy_only=False))
+    places = coded.indices.to_numpy(zero_copy_only=False)
+    flat, starts = _encode_distinct(coded.dictionary, np.bincount(places, minlength=len(coded.dictionary)), tokenizer)
+    ids, sizes = gather(flat, starts, places)
     upto = np.concatenate([[0], np.cumsum(sizes)])
     bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
     return ids, np.diff(upto[bounds])
