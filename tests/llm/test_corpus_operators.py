@@ -2,6 +2,7 @@
 
 import hashlib
 import html
+import itertools
 import os
 import random
 import re
@@ -117,6 +118,23 @@ def test_benchmark_overlaps_tolerate_changed_words(spark, empty):
     assert contamination.find_overlaps(docs=spark.createDataFrame(docs, "doc_id long, text string"), benchmark=benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_items_of_every_length(spark):
+    """Every choice of changed words, for items of 1 to 20 words (a random 60 of them at each length)."""
+    rng, items, docs, expected = random.Random(4), [], [], set()
+    for n in range(1, 21):
+        item = [f"item{n}word{k}" for k in range(n)]
+        items.append((n, " ".join(item)))
+        for changes in range(n // 5 + 2):
+            choices = list(itertools.combinations(range(n), changes))
+            for gone in rng.sample(choices, min(60, len(choices))):
+                doc = len(docs)
+                docs.append((doc, " ".join([prose(rng, 3), *("other" if k in gone else w for k, w in enumerate(item)), prose(rng, 3)])))
+                if not changes or n >= 7 and 5 * (n - changes) >= 4 * n:
+                    expected.add((doc, n))
+    found = contamination.find_overlaps(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
+
+
 def test_repeated_lines(spark, empty):
     rng = random.Random(4)
     line = prose(rng, 8)
@@ -219,6 +237,52 @@ def test_page_verdicts(spark):
                    7: ("a.example.net", "/en/1", "example.net/en/", "allow"), 8: ("net", "", None, "allow"), 9: ("new.web", "/", None, "allow")}
 
 
+def _posteriors(outcomes):
+    """Beta parameters of hosts, domains and suffixes, worked out one group at a time."""
+    counts = {}
+    for host, domain, suffix, bad in outcomes:
+        n, b = counts.get((host, domain, suffix), (0, 0))
+        counts[host, domain, suffix] = n + 1, b + bad
+    total = sum(n for n, _ in counts.values())
+    means, found = {"all": (sum(b for _, b in counts.values()) + 1) / (total + 2)}, {}
+    for place in (2, 1, 0):
+        members = {}
+        for key, (n, b) in counts.items():
+            parent = key[place + 1] if place < 2 else "all"
+            old = members.setdefault(parent, {}).get(key[place], (0, 0))
+            members[parent][key[place]] = old[0] + n, old[1] + b
+        below = {}
+        for parent, group in members.items():
+            p, sizes = means[parent], [n for n, _ in group.values()]
+            spread = sum(n * (b / n - p) ** 2 for n, b in group.values()) / (p * (1 - p))
+            room = sum(sizes) - sum(n * n for n in sizes) / sum(sizes) - len(group) + 1
+            rho = min(max((spread - len(group) + 1) / room if room > 0.5 else 0.1, 0.001), 0.9)
+            for key, (n, b) in group.items():
+                found[place, key] = b + (1 / rho - 1) * p, n - b + (1 / rho - 1) * (1 - p)
+                below[key] = found[place, key][0] / sum(found[place, key])
+        means = below
+    return found
+
+
+def test_page_verdicts_equal_a_plain_model(spark):
+    rng = random.Random(3)
+    sites = [(f"{h}.{d}.{s}", f"{d}.{s}", s) for s in ("co.uk", "uk", "org") for d in ("oak", "elm", "fir") for h in ("a", "b", "www")]
+    sites += [("10.0.0.7", "10.0.0.7", "7")]
+    share = {site: rng.random() ** 2 for site in sites}
+    outcomes = [(*site, rng.random() < share[site]) for site in sites[1:] for _ in range(rng.randrange(1, 80))]
+    found = _posteriors(outcomes)
+    pages = [(i, f"http://{host}/") for i, (host, _, _) in enumerate(sites)] + [(90, "http://new.oak.co.uk/"), (91, "http://new.ash.org:80/")]
+    levels = sites + [("new.oak.co.uk", "oak.co.uk", "co.uk"), ("new.ash.org", "ash.org", "org")]
+    got = reputation.judge_pages(spark.createDataFrame(pages, "page_id long, url string"),
+                                 spark.createDataFrame([(f"http://{host}/x", bad) for host, _, _, bad in outcomes], "url string, bad boolean"), [])
+    got = {r.page_id: r for r in got.collect()}
+    for (page, _), keys in zip(pages, levels):
+        a, b = next(found[place, key] for place, key in enumerate(keys) if (place, key) in found)
+        bound = max(a / (a + b) - 1.645 * (a * b / (a + b) ** 2 / (a + b + 1)) ** 0.5, 0)
+        assert got[page].bad_share == pytest.approx(a / (a + b)) and got[page].bad_share_bound == pytest.approx(bound)
+        assert got[page].verdict == ("block" if bound > 0.5 else "allow")
+
+
 def test_page_text(spark):
     """Invented pages of one site: declared furniture, and an unnamed box that recurs on it."""
     box = "<div class=x>Opening hours: nine to five</div>"

@@ -1,7 +1,7 @@
 """Host reputation from labelled pages, and page filtering by rules and reputation.
 
 A host's share of bad pages is estimated with beta-binomial shrinkage along the chain
-suffix -> registered domain -> host: a host with few labelled pages leans on its domain, a
+public suffix -> registered domain -> host: a host with few labelled pages leans on its domain, a
 domain with few on its suffix, a suffix on the whole web. How strongly each level leans on
 the one above is itself estimated from how much the level's members differ.
 """
@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from thermofleet.session import materialize
 
+#: Labels under which country registries sell names.
+SECOND_LEVEL = ("ac", "co", "com", "edu", "go", "gob", "gov", "govt", "gouv", "ltd", "mil", "ne", "net", "nom", "or", "org", "plc", "sch")
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -28,8 +30,17 @@ def split_url(url: Column) -> tuple[Column, Column]:
 
 
 def site_levels(host: Column) -> tuple[Column, Column]:
-    """Registered domain (last two labels) and suffix (last label) of a host."""
-    return F.substring_index(host, ".", -2), F.substring_index(host, ".", -1)
+    """Registered domain and suffix of a host.
+
+    The suffix is the last label, or the last two where a country's registry sells names below
+    a label of SECOND_LEVEL (``co.uk``); the registered domain has one label more. Ports don't
+    count. A numeric address is its own domain.
+    """
+    name = F.regexp_replace(host, ":[0-9]*$", "")
+    shared = name.rlike(rf"(^|\.)({'|'.join(SECOND_LEVEL)})\.[a-z]{{2}}$")
+    suffix = F.when(shared, F.substring_index(name, ".", -2)).otherwise(F.substring_index(name, ".", -1))
+    domain = F.when(shared, F.substring_index(name, ".", -3)).otherwise(F.substring_index(name, ".", -2))
+    return F.when(name.rlike(r"^[0-9.]+$"), name).otherwise(domain), suffix
 
 
 def matching_rule(host: Column, path: Column, rules: list[tuple[str, str, str]]) -> Column:
