@@ -16,7 +16,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from thermofleet.llm.components import connected_groups
-from thermofleet.session import materialize
+from thermofleet.session import scratch_path
 
 #: A word's 64-bit hash is added up in lanes of 21 bits: three bits of a block to each sum.
 LANES, LANE = 3, 21
@@ -31,6 +31,8 @@ TELLING = 4
 LEAST_SHARE = 1 / 3
 #: Scripts without blanks between words: each character counts as a word.
 UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+#: All characters of these scripts, and others: telling scripts apart is slow, so it is left for lines that have some.
+MAYBE_UNSPACED = r"[\x{E00}-\x{1DFF}\x{2E80}-\x{3FFFF}]"
 #: Lines with fewer letters and digits stay: short answers, list marks, brackets.
 LEAST_LETTERS = 4
 #: Lines of fewer words are compared by edit distance only from this length on.
@@ -42,9 +44,16 @@ def _once(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.select("*", F.explode(F.array(value)).alias(name))
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` as a table in the shared folder: as safe as a checkpoint, in less than half the space."""
+    path = scratch_path(df.sparkSession, "lines")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _words(line: Column) -> Column:
     """Runs of letters and digits in lower case; in scripts without blanks, single characters."""
-    foreign = (F.octet_length(line) > F.length(line)) & line.rlike(UNSPACED)
+    foreign = (F.octet_length(line) > F.length(line)) & line.rlike(MAYBE_UNSPACED) & line.rlike(UNSPACED)
     spaced = F.when(foreign, F.regexp_replace(line, f"({UNSPACED})", " $1 ")).otherwise(line)
     return F.array_remove(F.split(F.lower(spaced), r"[^\p{L}\p{N}]+"), "")
 
@@ -102,9 +111,9 @@ def _meetings(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     to connect a group of near copies without all pairs.
     """
     order = Window.partitionBy("key").orderBy("line_id")
-    met = materialize(_keys(lines)
+    met = _stored(_keys(lines)
                       .select("key", "line_id", F.lag("line_id").over(order).alias("before"), F.first("line_id").over(order).alias("first"),
-                              F.lead("line_id").over(order).alias("after")).where("before is not null or after is not null"))
+                              F.lead("line_id").over(order).alias("after")).where("before is not null or after is not null").drop("after"))
     pairs = met.select("line_id", F.explode(F.array("before", "first")).alias("other")).where("line_id > other").distinct()
     return met.select("key", "line_id"), pairs
 
@@ -113,7 +122,7 @@ def _other_meetings(met: DataFrame, links: DataFrame) -> DataFrame:
     """All pairs of lines with a common key that ``links`` don't connect yet."""
     placed = met.join(_with_heads(connected_groups(links)), "line_id", "left").withColumn("head", F.coalesce("head", "line_id"))
     mixed = placed.groupBy("key").agg(F.min("head").alias("low"), F.max("head").alias("high")).where("low < high").select("key")
-    placed = materialize(placed.join(mixed, "key"))
+    placed = _stored(placed.join(mixed, "key"))
     # Groups are paired first, so the lines of a large one are never paired among themselves.
     groups = placed.select("key", "head").distinct()
     apart = groups.join(groups.select("key", F.col("head").alias("other_head")), "key").where("head < other_head")
@@ -151,16 +160,16 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     Lines are connected if they are equal in their words, or share a key and reach ``similarity``; of
     each connected group, all but the occurrence with the smallest doc_id and line go.
     """
-    lines = materialize(sketch_lines(docs.where("doc_id is not null"), least_words))
+    lines = _stored(sketch_lines(docs.where("doc_id is not null"), least_words))
     # One number for a line's place, as Spark finds the least number by hashing and the least pair only by sorting.
     place = F.col("doc_id").cast("decimal(19,0)") * F.lit(LINE_DIGITS).cast("decimal(11,0)") + F.col("line_no")
-    distinct = materialize(lines.groupBy("line_id").agg(
+    distinct = _stored(lines.groupBy("line_id").agg(
         F.max("sketch").alias("sketch"), F.max("usable").alias("usable"), F.min(place).alias("first"), F.count("*").alias("n")))
     met, pairs = _meetings(distinct)
-    pairs = materialize(pairs)
-    texts = materialize(_texts(docs, distinct, met.select("line_id").distinct()))
-    links = materialize(_links(texts, pairs, similarity))
-    others = materialize(_other_meetings(met, links).join(pairs, ["line_id", "other"], "left_anti"))
+    pairs = _stored(pairs)
+    texts = _stored(_texts(docs, distinct, met.select("line_id").distinct()))
+    links = _stored(_links(texts, pairs, similarity))
+    others = _stored(_other_meetings(met, links).join(pairs, ["line_id", "other"], "left_anti"))
     links = links.union(_links(texts, others, similarity))
     groups = _with_heads(connected_groups(links))
     grouped = distinct.join(groups, "line_id", "left").withColumn("head", F.coalesce("head", "line_id"))
