@@ -34,9 +34,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, location: str) ->
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Documents that repeat no benchmark item."""
+    """Documents that repeat no benchmark item; items of under seven words also occur by chance and don't count."""
     benchmark = spark.read.parquet(os.path.join(location, "benchmark.parquet"))
-    found = contamination.find_overlaps(docs, benchmark).select("doc_id").distinct()
+    found = contamination.find_overlaps(docs, benchmark).where(F.col("n_words") >= contamination.LEAST_CHANGED).select("doc_id").distinct()
     return docs.join(found, "doc_id", "left_anti").select(docs.columns)
 
 
