@@ -166,6 +166,16 @@ def test_nearly_equal_lines(spark):
         assert len([i for i in removed if sizes[i][0] == size]) >= least * 60
 
 
+def test_common_words_make_no_lines_meet(spark):
+    """Unrelated lines, short and long, share three common words but no key."""
+    rng = random.Random(8)
+    own = lambda: "".join(rng.choice("abcdefghiklmnoprstuvwz") for _ in range(9))
+    texts = [" ".join(rng.sample(["with", "that", "from", *(own() for _ in range(size))], size + 3)) for size in (4, 8, 30) for _ in range(150)]
+    keys = lines.line_keys(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).selectExpr("line_id", "explode(keys) key")
+    assert keys.select("line_id").distinct().count() == len(texts)
+    assert keys.groupBy("key").agg(F.countDistinct("line_id").alias("n")).where("n > 1").count() == 0
+
+
 def test_long_lines_are_compared_in_order(spark):
     rng = random.Random(2)
     words = prose(rng, 6000).split(" ")
