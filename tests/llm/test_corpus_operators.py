@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import re
+import time
 import uuid
 import zlib
 
@@ -176,6 +177,18 @@ def test_common_words_make_no_lines_meet(spark):
     assert keys.groupBy("key").agg(F.countDistinct("line_id").alias("n")).where("n > 1").count() == 0
 
 
+def test_stored_tables_leave_no_shuffle_files(spark):
+    files = lambda: {f for f in map(str, spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+                                    .getAllFiles().mkString("\n").split("\n")) if "shuffle_" in f}
+    before = files()
+    table = lines._stored(spark.range(1000).groupBy((F.col("id") % 100).alias("k")).count())
+    assert len(table.collect()) == 100
+    deadline = time.time() + 20
+    while files() - before and time.time() < deadline:
+        time.sleep(0.2)
+    assert not {f for f in files() - before if f.endswith(".data")}
+
+
 def test_long_lines_are_compared_in_order(spark):
     rng = random.Random(2)
     words = prose(rng, 6000).split(" ")
