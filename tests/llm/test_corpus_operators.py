@@ -103,6 +103,15 @@ def test_connected_groups(spark):
     assert {r.node: r["head"] for r in got} == {n: h for n, h in heads.items() if n != h}
 
 
+def test_keys_without_a_mark_are_compiled(spark):
+    marks = [[1, 2, 3, 4], [1, 2, 9, 4], [4, 3, 2, 1], list(range(11)), [*range(10), 99]]
+    df = spark.createDataFrame([(m,) for m in marks], "marks array<long>").select(lines._without_each(F.col("marks")).alias("keys"))
+    assert "lambda" not in df._jdf.queryExecution().toString()
+    keys = [set(r["keys"]) for r in df.collect()]
+    assert [len(k) for k in keys] == [5, 5, 5, 12, 12]
+    assert [len(keys[a] & keys[b]) for a, b in [(0, 1), (0, 2), (3, 4)]] == [1, 0, 1]
+
+
 def test_benchmark_overlaps_tolerate_changed_words(spark, empty):
     rng = random.Random(8)
     item = prose(rng, 40).split(" ")
