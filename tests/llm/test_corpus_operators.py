@@ -103,6 +103,15 @@ def test_connected_groups(spark):
     assert {r.node: r["head"] for r in got} == {n: h for n, h in heads.items() if n != h}
 
 
+def test_groups_around_their_heads_take_no_rounds(spark, monkeypatch):
+    tables, store = [], components.materialize
+    monkeypatch.setattr(components, "materialize", lambda df: tables.append(store(df)) or tables[-1])
+    links = [(n % 5, n) for n in range(5, 50)] + [(60, 60), (49, 4)]
+    got = components.connected_groups(spark.createDataFrame(links, "a long, b long")).collect()
+    assert {r.node: r["head"] for r in got} == {n: n % 5 for n in range(5, 50)} and len(got) == 45
+    assert len(tables) == 1
+
+
 def test_keys_without_a_mark_are_compiled(spark):
     marks = [[1, 2, 3, 4], [1, 2, 9, 4], [4, 3, 2, 1], list(range(11)), [*range(10), 99]]
     df = spark.createDataFrame([(m,) for m in marks], "marks array<long>").select(lines._without_each(F.col("marks")).alias("keys"))
