@@ -9,6 +9,8 @@ the table, makes re-running a run a no-op.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from thermofleet.functions import cents_sum, mean_of
@@ -18,33 +20,48 @@ from thermofleet.session import materialize
 KEY = ["device_id", "bucket_start"]
 
 
-def _partials(readings: DataFrame, unit: str) -> DataFrame:
-    """Mergeable sums and extremes per device and UTC minute or hour."""
-    return (readings.groupBy("device_id", F.date_trunc(unit, "recorded_at").alias("bucket_start"))
-            .agg(F.count(F.lit(1)).alias("reading_count"),
-                 cents_sum("temperature").alias("t_cents"), F.count("temperature").alias("t_n"),
-                 F.min("temperature").alias("min_temperature"), F.max("temperature").alias("max_temperature"),
-                 cents_sum("humidity").alias("h_cents"), F.count("humidity").alias("h_n"),
-                 F.min("humidity").alias("min_humidity"), F.max("humidity").alias("max_humidity")))
+#: About the most rows that a task groups in memory.
+TASK_ROWS = 500_000
+
+
+def dealt_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` dealt out by ``keys`` to more tasks the more rows there are, so a task's memory stays the same.
+
+    Groups by all of ``keys``, and others, are then made without another shuffle.
+    """
+    tasks = math.ceil(rows.count() / TASK_ROWS)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
+def _sums() -> list[Column]:
+    """Mergeable sums and extremes of readings."""
+    return [F.count(F.lit(1)).alias("reading_count"),
+            cents_sum("temperature").alias("t_cents"), F.count("temperature").alias("t_n"),
+            F.min("temperature").alias("min_temperature"), F.max("temperature").alias("max_temperature"),
+            cents_sum("humidity").alias("h_cents"), F.count("humidity").alias("h_n"),
+            F.min("humidity").alias("min_humidity"), F.max("humidity").alias("max_humidity")]
 
 
 def hourly_partials(readings: DataFrame) -> DataFrame:
     """Mergeable sums and extremes per device and UTC hour."""
-    return _partials(readings, "hour").withColumn("bucket_date", F.to_date("bucket_start"))
+    timed = readings.withColumn("bucket_start", F.date_trunc("hour", "recorded_at"))
+    return dealt_out(timed, *KEY).groupBy(*KEY).agg(*_sums()).withColumn("bucket_date", F.to_date("bucket_start"))
 
 
 def chart_partials(readings: DataFrame, day_zone: str) -> DataFrame:
     """Mergeable sums and extremes per device, ``interval_unit`` and bucket.
 
-    Hours and days (which break at midnight in ``day_zone``) are summed from the minutes.
+    Hours and days (which break at midnight in ``day_zone``) are summed from the minutes. An hour
+    in which a day of ``day_zone`` breaks has a row for each of the two days.
     """
     day = F.to_utc_timestamp(F.date_trunc("day", F.from_utc_timestamp("bucket_start", day_zone)), day_zone)
-    buckets = {"minute": F.col("bucket_start"), "hour": F.date_trunc("hour", "bucket_start"), "day": day}
+    timed = readings.withColumn("bucket_start", F.date_trunc("minute", "recorded_at")).withColumn("_day", day)
+    minutes = dealt_out(timed, "device_id", "_day").groupBy("device_id", "_day", "bucket_start").agg(*_sums())
+    buckets = {"minute": F.col("bucket_start"), "hour": F.date_trunc("hour", "bucket_start"), "day": F.col("_day")}
     spread = F.inline(F.array(*[F.struct(F.lit(u).alias("interval_unit"), b.alias("_start")) for u, b in buckets.items()]))
-    minutes = _partials(readings, "minute")
     rest = [c for c in minutes.columns if c != "bucket_start"]
     return combine(minutes.select(*rest, spread).withColumnRenamed("_start", "bucket_start"),
-                    ["device_id", "interval_unit", "bucket_start"])
+                   ["device_id", "_day", "interval_unit", "bucket_start"]).drop("_day")
 
 
 def combine(parts: DataFrame, keys: list[str]) -> DataFrame:
@@ -63,8 +80,8 @@ def means_of(keys: list[str]) -> list[Column | str]:
 
 
 def merged_buckets(parts: DataFrame, keys: list[str]) -> DataFrame:
-    """Partials merged to one row per bucket, with exact means."""
-    return combine(parts, keys).select(*means_of(keys))
+    """Stored partials merged to one row per bucket, with exact means."""
+    return combine(dealt_out(parts, *keys), keys).select(*means_of(keys))
 
 
 def merged_hours(parts: DataFrame) -> DataFrame:
