@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from thermofleet.operators import ingest
 from thermofleet.plans import jobs
+from thermofleet.plans.rollup_table import dealt_out
 from thermofleet.schemas import SENSOR_READINGS
 from thermofleet.sources import read_table
 from thermofleet.streaming import batches
@@ -80,3 +81,8 @@ def test_jobs_look_up_only_the_days_of_new_readings(spark, data_root, scratch):
 def test_days_of_nothing(spark):
     none = spark.createDataFrame([], SENSOR_READINGS)
     assert ingest.days_of(none) == [] and ingest.on_days(none, []).count() == 0
+
+
+def test_tasks_group_no_more_rows_of_a_larger_table(spark):
+    sizes = dealt_out(spark.range(2_000_000), "id").groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in sizes) < 120_000 and sum(r["count"] for r in sizes) == 2_000_000

@@ -20,8 +20,8 @@ from thermofleet.session import materialize
 KEY = ["device_id", "bucket_start"]
 
 
-#: About the most rows that a task groups in memory.
-TASK_ROWS = 500_000
+#: About the most rows that a task groups in memory, where several groupings at once take some hundred bytes a row each.
+TASK_ROWS = 100_000
 
 
 def dealt_out(rows: DataFrame, *keys: str) -> DataFrame:
