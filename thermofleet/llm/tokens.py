@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import sys
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -67,7 +68,7 @@ def _encode_new(words: list[str], tokenizer, together: int = 2000) -> list[bytes
     groups = [words[i: i + together] for i in range(0, len(words), together)]
     for group, encoded in zip(groups, tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)):
         ends = np.cumsum([len(word) + 1 for word in group])
-        places = np.fromiter((place for place, _ in encoded.offsets), np.int64, len(encoded))
+        places = np.fromiter(map(itemgetter(0), encoded.offsets), np.int64, len(encoded))
         upto = [0, *np.searchsorted(places, ends).tolist()]
         ids = np.array(encoded.ids, "<u4").tobytes()
         found += [ids[4 * i: 4 * j] for i, j in zip(upto[:-1], upto[1:])]
@@ -105,8 +106,8 @@ def _encode_distinct(words: pa.Array, counts: np.ndarray, tokenizer) -> tuple[np
     within a batch until it is full.
     """
     parts, picks, first = _parts(words)
-    often = np.bincount(picks, np.repeat(counts, np.diff(first)), len(parts)) > 1
-    parts = parts.to_pylist()
+    often = (np.bincount(picks, np.repeat(counts, np.diff(first)), len(parts)) > 1).tolist()
+    parts = parts.to_numpy(zero_copy_only=False).tolist()  # many times faster than to_pylist
     known = worker_cache().setdefault(("words", id(tokenizer)), {})
     ids = list(map(known.get, parts))
     new = [i for i, found in enumerate(ids) if found is None]

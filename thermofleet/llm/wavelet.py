@@ -43,7 +43,7 @@ class WaveletMatrix:
         now = ids.astype(np.uint16 if top < 1 << 16 else np.uint32)
         zeros, planes, ranks = [], [], []
         for level in range(max(1, top.bit_length()) - 1, -1, -1):
-            ones = (now >> level & 1).astype(bool)
+            ones = (now & now.dtype.type(1 << level)) != 0
             packed = np.packbits(ones)
             whole = np.zeros(-(-max(len(packed), 1) // (BLOCK // 8)) * (BLOCK // 8), np.uint8)
             whole[: len(packed)] = packed
@@ -52,9 +52,9 @@ class WaveletMatrix:
             np.cumsum(per_block, out=before[1:])
             planes.append(packed.tobytes())
             ranks.append(before.tobytes())
-            low = now[~ones]
+            low = np.compress(~ones, now)  # bits in no order make indexing by a mask slow
             zeros.append(len(low))
-            now = np.concatenate([low, now[ones]])
+            now = np.concatenate([low, np.compress(ones, now)])
         return cls(len(ids), zeros, planes, ranks)
 
     def _ones(self, level: int, i: int) -> int:
@@ -128,8 +128,8 @@ class WaveletMatrix:
         for shift, level in enumerate(range(len(self.zeros) - 1, -1, -1)):
             ones = np.unpackbits(self.bits[level], count=self.n).view(bool)
             above = np.empty_like(now)
-            above[~ones] = now[: self.zeros[level]]
-            above[ones] = now[self.zeros[level]:] | now.dtype.type(1 << shift)
+            above[np.flatnonzero(~ones)] = now[: self.zeros[level]]
+            above[np.flatnonzero(ones)] = now[self.zeros[level]:] | now.dtype.type(1 << shift)
             now = above
         return now.astype(np.uint32)
 
