Alert stream (alert_stream): less Python work for each rule

Symptom: alert_stream spent most of its CPU time in Python, on rules with only a row or two in a micro-batch.
Evidence: over 300,000 readings, 6123 of 7184 CPU seconds per GB were Python's; a profile showed the conversion of columns, above all timestamps, and some ten pandas calls per rule.
Fix: the state function gets six columns instead of eight, none a timestamp, and picks the firings by position; Spark adds the firing time and status afterwards. State and results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3913 -> 2155 s, shuffle 1.41 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 2.12 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 44 -> 44 MB; at 6 GB of input CPU 20633 -> 8940 s, shuffle 11.58 -> 11.13 GB, spill 0.00 -> 0.00 GB, read 12.59 -> 12.59 GB, longest task 77 -> 24 s, peak JVM execution memory of a task 370 -> 370 MB; with hot keys, at 1 GB of input CPU 4209 -> 2085 s, shuffle 1.38 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 2.10 -> 2.10 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 101 -> 67 MB.

@@ -3,6 +3,9 @@
 Rows of a key reach the state function unsorted within a micro-batch, so each function
 sorts its rows by time and id first. Streams are expected in arrival order across
 micro-batches, as the batch operators they mirror process them.
+
+Most keys have a row or two in a micro-batch, so a function's cost is its pandas calls and the
+columns it is passed, not its rows. What Spark can work out from other columns stays outside.
 """
 
 from __future__ import annotations
@@ -16,6 +19,13 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from thermofleet.operators import access, alerts
 
+
+def _rows(batches) -> pd.DataFrame:
+    """All rows of a key; they come in several batches only if there are many."""
+    frames = list(batches)
+    return frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+
+
 # ---- alert cooldown ----------------------------------------------------------------
 
 
@@ -25,25 +35,25 @@ NEVER = -2 ** 62
 
 def _cooldown_state(cooldown_us: int):
     def fn(key, batches, state):
-        pdf = pd.concat(list(batches))
+        pdf = _rows(batches)
         last, ahead = state.get if state.exists else (NEVER, [])
-        stored = np.unique(np.concatenate([np.array(ahead, np.int64), pdf.loc[pdf["_stored"], "_t"].to_numpy(np.int64)]))
-        pdf = pdf[~pdf["_stored"]].sort_values(["_t", "reading_id"], ignore_index=True)
-        t = pdf["_t"].to_numpy(np.int64)
-        before = np.searchsorted(stored, t, "right")
-        fire = np.zeros(len(pdf), dtype=bool)
-        for i in range(len(pdf)):
-            if before[i]:
-                last = max(last, int(stored[before[i] - 1]))
+        t, is_stored = pdf["_t"].to_numpy(), pdf["value"].isna().to_numpy()
+        stored = np.unique(np.concatenate([np.array(ahead, np.int64), t[is_stored]]))
+        order = np.lexsort((pdf["reading_id"].to_numpy(), t))
+        order = order[~is_stored[order]]
+        before = np.searchsorted(stored, t[order], "right")
+        fired = []
+        for i, n in zip(order, before):
+            if n:
+                last = max(last, int(stored[n - 1]))
             if t[i] - last >= cooldown_us:
-                fire[i] = True
+                fired.append(i)
                 last = int(t[i])
-        if len(pdf):
+        if len(order):
             stored = stored[before[-1]:]
         state.update((last, stored.tolist()))
-        out = pdf.loc[fire, ["alert_id", "reading_id", "device_id", "received_at", "value", "threshold_value"]]
-        if len(out):
-            yield out.rename(columns={"received_at": "triggered_at", "threshold_value": "threshold"}).assign(status="active")
+        if fired:
+            yield pdf.take(fired)
     return fn
 
 
@@ -56,18 +66,19 @@ def alert_stream(readings: DataFrame, rules: DataFrame, history: DataFrame, cool
     last firing and those stored firings that lie ahead of its latest breach. It has no
     timeout, as a rule's cooldown clock never expires by itself.
     """
+    columns = ["alert_id", "reading_id", "device_id", "value", "threshold_value"]
     breaches = alerts.live_breaches(alerts.rule_breaches(readings, rules), include_late).select(
-        "alert_id", "reading_id", "device_id", "received_at", "value", "threshold_value",
-        F.unix_micros("received_at").alias("_t"), F.lit(False).alias("_stored"))
+        *columns, F.unix_micros("received_at").alias("_t"))
     types = dict(breaches.dtypes)
-    # ids are zero, not null: a null would turn the column of ids into floats
+    # Stored firings are told from breaches by having no value. Their ids are zero, not null: a
+    # null would turn the column of ids into floats.
     stored = history.filter("alert_id is not null and triggered_at is not null").select(
         "alert_id", *[F.lit(0).cast(types[c]).alias(c) for c in ("reading_id", "device_id")],
-        F.col("triggered_at").alias("received_at"), *[F.lit(None).cast(types[c]).alias(c) for c in ("value", "threshold_value")],
-        F.unix_micros("triggered_at").alias("_t"), F.lit(True).alias("_stored"))
-    return (breaches.union(stored).groupBy("alert_id")
-            .applyInPandasWithState(_cooldown_state(cooldown_s * 1_000_000), alerts.FIRED_SCHEMA, "last long, ahead array<long>",
-                                    "append", GroupStateTimeout.NoTimeout))
+        *[F.lit(None).cast(types[c]).alias(c) for c in ("value", "threshold_value")], F.unix_micros("triggered_at").alias("_t"))
+    fired = breaches.union(stored).groupBy("alert_id").applyInPandasWithState(
+        _cooldown_state(cooldown_s * 1_000_000), breaches.schema, "last long, ahead array<long>", "append", GroupStateTimeout.NoTimeout)
+    return fired.select("alert_id", "reading_id", "device_id", F.timestamp_micros("_t").alias("triggered_at"), "value",
+                        F.col("threshold_value").alias("threshold"), F.lit("active").alias("status"))
 
 
 # ---- outages -----------------------------------------------------------------------
