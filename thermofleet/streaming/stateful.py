Rate limit stream (rate_limit_stream): less Python work for each client

Symptom: rate_limit_stream spent most of its CPU time in Python, on clients with only a few requests in a micro-batch and again when idle clients were evicted.
Evidence: over 18,000 requests, 6040 of 6790 CPU seconds per GB were Python's; a profile of such state functions showed the conversion of columns, above all timestamps, and the pandas calls made for each key.
Fix: the state function gets four columns instead of five, with one timestamp less, and returns plain numbers; Spark derives the times, the admission and the waiting time from them. State and results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2339 -> 1637 s, shuffle 0.48 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 10252 -> 6279 s, shuffle 2.91 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 2.98 -> 2.98 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 143 -> 143 MB; with hot keys, at 1 GB of input CPU 2282 -> 1736 s, shuffle 0.47 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -120,34 +120,30 @@ def offline_stream(readings: DataFrame, timeout_s: int = 300) -> DataFrame:
 
 # ---- rate limit ----------------------------------------------------------------------
 
+#: Stands for the requests that remain to a client when one was refused.
+REFUSED = -1
+
 
 def _rate_state(limit: int, window_us: int, window_s: int):
     def fn(key, batches, state):
         if state.hasTimedOut:
             state.remove()
             return
-        pdf = pd.concat(list(batches)).sort_values(["_t", "request_id"], ignore_index=True)
+        pdf = _rows(batches)
+        sent = pdf["_t"].to_numpy()
         window = collections.deque(state.get[0]) if state.exists else collections.deque()
         # A request older than the client's last admitted one is judged as if made at that one's time.
-        t = np.maximum(pdf["_t"].to_numpy(), window[-1] if window else np.iinfo(np.int64).min)
-        admitted = np.zeros(len(pdf), dtype=bool)
-        remaining = np.zeros(len(pdf), dtype=np.int32)
-        for i in range(len(pdf)):
+        t = np.maximum(sent, window[-1] if window else np.iinfo(np.int64).min)
+        remaining = np.full(len(pdf), REFUSED, dtype=np.int32)
+        for i in np.lexsort((pdf["request_id"].to_numpy(), sent)):
             while window and window[0] <= t[i] - window_us:
                 window.popleft()
             if len(window) < limit:
                 window.append(int(t[i]))
-                admitted[i] = True
                 remaining[i] = limit - len(window)
         state.update((list(window),))
         state.setTimeoutTimestamp(max(int(t.max() // 1000), state.getCurrentWatermarkMs()) + window_s * 1000)
-        out = pdf[["request_id", "client_key", "received_at"]].copy()
-        out["admitted"] = admitted
-        out["remaining"] = remaining
-        out["reset_at"] = access._instants(t + window_us, admitted)
-        out["retry_after"] = pd.array(np.full(len(pdf), window_s), dtype="Int32")
-        out.loc[admitted, "retry_after"] = pd.NA
-        yield out
+        yield pd.DataFrame({"request_id": pdf["request_id"], "client_key": key[0], "_t": sent, "_judged": t, "remaining": remaining})
     return fn
 
 
@@ -162,12 +158,16 @@ def rate_limit_stream(requests: DataFrame, limit: int = 100, window_s: int = 60,
     # Spark drops rows that are late by the column marked as event time. Idle clients need the
     # watermark, but no request may be dropped: the mark moves to a column that is never late.
     never_late = F.lit("2200-01-01").cast("timestamp").alias("_event_time", metadata=df.schema["received_at"].metadata)
-    received = F.timestamp_micros(F.unix_micros("received_at")).alias("received_at")
-    df = df.select("request_id", received, access.client_key().alias("client_key"),
-                   F.unix_micros("received_at").alias("_t"), never_late)
-    return df.groupBy("client_key").applyInPandasWithState(
-        _rate_state(limit, window_s * 1_000_000, window_s), access.RATE_SCHEMA, "window array<long>", "append",
+    df = df.select("request_id", access.client_key().alias("client_key"), F.unix_micros("received_at").alias("_t"), never_late)
+    judged = df.groupBy("client_key").applyInPandasWithState(
+        _rate_state(limit, window_s * 1_000_000, window_s),
+        "request_id bigint, client_key string, _t bigint, _judged bigint, remaining int", "window array<long>", "append",
         GroupStateTimeout.EventTimeTimeout)
+    admitted = F.col("remaining") != REFUSED
+    return judged.select("request_id", "client_key", F.timestamp_micros("_t").alias("received_at"), admitted.alias("admitted"),
+                         F.when(admitted, F.col("remaining")).otherwise(0).alias("remaining"),
+                         F.when(admitted, F.timestamp_micros(F.col("_judged") + window_s * 1_000_000)).alias("reset_at"),
+                         F.when(~admitted, window_s).alias("retry_after"))
 
 
 # ---- login lockouts ------------------------------------------------------------------
